@@ -23,7 +23,7 @@ from offerlens.plans.evaluation_jobs import evaluate
 from offerlens.plans.offer_jobs import best_offer_table
 from offerlens.schema import BEST_OFFER_KEY, BEST_OFFER_SCHEMA, HASHED_FEATURES, ORDINAL_FEATURES
 from offerlens.session import materialize, new_work_dir
-from offerlens.sources.files import read_csv, write_csv, write_parquet
+from offerlens.sources.files import read_csv, write_csv
 from offerlens.sources.tables import read_offers
 
 KEY = BEST_OFFER_KEY
@@ -199,11 +199,9 @@ def tree_deep_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*KEY, "label", "prediction")
 
 
-def classify_best_code_ordinal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The first classification job, reported per model and class."""
-    work = out_dir or new_work_dir(spark, "classify_ordinal")
-    best_path = write_csv(best_offer_table(spark, data_dir), f"{work}/best_offers")
-    best = read_csv(spark, best_path, BEST_OFFER_SCHEMA)
+def classify_ordinal(best: DataFrame, work: str) -> DataFrame:
+    """Ordinal features, exact split, Gaussian NB and deep tree over a best-offers
+    table; writes predictions and the evaluation under ``work``."""
     rows = materialize(feat.ordinal_features(best), f"{work}/ordinal_features")
     split = _ordinal_split(rows, work)
     train = split.where(~F.col("is_test"))
@@ -217,19 +215,24 @@ def classify_best_code_ordinal(spark: SparkSession, data_dir: str, out_dir: str
     scored = gauss_scored.select(F.lit("gaussian_nb").alias("model_name"), "*").unionByName(
         tree_scored.select(F.lit("entropy_tree").alias("model_name"), "*")
     )
-    scored = scored.withColumn("row_id", F.xxhash64(*KEY))
-    scored = materialize(scored, f"{work}/predictions")
+    scored = materialize(scored.withColumn("row_id", F.xxhash64(*KEY)), f"{work}/predictions")
     evaluate(scored, f"{work}/evaluation")
     rates = class_rates(scored)
     card = scorecard(scored).select("model_name", "accuracy_pct", "macro_precision_pct")
     return rates.join(card, "model_name")
 
 
-def classify_best_code_hashed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The second classification job: test error and accuracy of both models."""
-    work = out_dir or new_work_dir(spark, "classify_hashed")
+def classify_best_code_ordinal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The first classification job, reported per model and class."""
+    work = out_dir or new_work_dir(spark, "classify_ordinal")
     best_path = write_csv(best_offer_table(spark, data_dir), f"{work}/best_offers")
-    best = read_csv(spark, best_path, BEST_OFFER_SCHEMA)
+    return classify_ordinal(read_csv(spark, best_path, BEST_OFFER_SCHEMA), work)
+
+
+def classify_hashed(best: DataFrame, work: str) -> DataFrame:
+    """Hashed features, one weighted split, depth-5 tree and multinomial NB over a
+    best-offers table; writes the tree's node table and predictions under ``work``."""
+    spark = best.sparkSession
     split = _hashed_split(spark, best, work)
     test = split.where(~F.col("is_train"))
 
@@ -247,3 +250,10 @@ def classify_best_code_hashed(spark: SparkSession, data_dir: str, out_dir: str |
         F.avg((F.col("label") != F.col("prediction")).cast("double")).alias("error_rate"),
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
     )
+
+
+def classify_best_code_hashed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The second classification job: test error and accuracy of both models."""
+    work = out_dir or new_work_dir(spark, "classify_hashed")
+    best_path = write_csv(best_offer_table(spark, data_dir), f"{work}/best_offers")
+    return classify_hashed(read_csv(spark, best_path, BEST_OFFER_SCHEMA), work)
