@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # Three-letter English weekday names and their numbers, Sunday first.
 WEEKDAY_NUMBERS = {"Sun": 1, "Mon": 2, "Tue": 3, "Wed": 4, "Thu": 5, "Fri": 6, "Sat": 7}
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,8 +37,20 @@ def weekday_number(day_or_name) -> Column:
 
 
 def epoch_seconds_ntz(ts) -> Column:
-    """Seconds from 1970-01-01 00:00:00 to a wall-clock timestamp, no zone shift."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ts).cast("timestamp_ntz")) / F.lit(1e6)
+    """Seconds from 1970-01-01 00:00:00 to a wall-clock timestamp, no zone shift.
+
+    Built from the calendar day and the time-of-day fields, which a
+    wall-clock value carries without any zone, so a session zone's daylight
+    saving gap cannot move it.
+    """
+    t = _col(ts).cast("timestamp_ntz")
+    seconds = F.date_part(F.lit("SECOND"), t).cast("double")
+    return (
+        F.unix_date(F.to_date(t)).cast("double") * F.lit(86400.0)
+        + F.hour(t).cast("double") * F.lit(3600.0)
+        + F.minute(t).cast("double") * F.lit(60.0)
+        + seconds
+    )
 
 
 def epoch_seconds_date(day) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.dates import lead_days, weekday_name
+from offerlens.functions.dates import epoch_seconds_ntz, lead_days, weekday_name
 from offerlens.functions.prices import discount_amount, discount_percent
 from offerlens.schema import BEST_OFFER_COLUMNS, BEST_OFFER_KEY, OFFER_COLUMNS, VALID_CODES
 
@@ -112,9 +112,7 @@ def late_arrivals(offers: DataFrame, allowed_days: int = 2) -> DataFrame:
     """Rows that landed at or after midnight ``allowed_days + 1`` days after their snapshot day."""
     snapshot_day = F.to_date("snapshot_date")
     deadline = F.date_add(snapshot_day, allowed_days + 1).cast("timestamp_ntz")
-    delay_hours = (
-        F.timestamp_diff("MICROSECOND", F.col("snapshot_date"), F.col("loaded_at")) / F.lit(3.6e9)
-    )
+    delay_hours = (epoch_seconds_ntz("loaded_at") - epoch_seconds_ntz("snapshot_date")) / F.lit(3600.0)
     return offers.where(F.col("loaded_at") >= deadline).select(
         "snapshot_id",
         "snapshot_date",

@@ -7,7 +7,8 @@ is read under a declared schema unless inference is asked for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Options that make a CSV round trip lossless: quote every text field that
 # needs it, double inner quotes, keep outer spaces, write microseconds, and
@@ -22,19 +23,42 @@ _CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
+# On write an empty string is quoted (""), so it stays apart from a null.
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a CSV folder with a header line, replacing earlier output."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     return path
 
 
+# On read a quoted empty field first becomes this marker, then an empty
+# string again; an unquoted empty field is null.
+_EMPTY_MARKER = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV folder with a header under a declared schema (no inference)."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    """Read a CSV folder with a header under a declared schema (no inference).
+
+    Nulls come back null and empty strings come back empty.
+    """
+    df = (
+        spark.read.schema(schema)
+        .options(**_CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARKER)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            c = F.when(c == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
