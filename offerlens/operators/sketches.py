@@ -35,7 +35,12 @@ def heavy_hitters(df: DataFrame, key: str, k: int, m: int = 4000) -> DataFrame:
             if len(counters) > m:
                 cut = sorted(counters.values(), reverse=True)[m]
                 counters = {v: c - cut for v, c in counters.items() if c > cut}
-        yield pd.DataFrame({key: list(counters.keys()), "est_n": list(counters.values())}, columns=[key, "est_n"])
+        yield pd.DataFrame(
+            {
+                key: pd.Series([str(v) for v in counters.keys()], dtype="object"),
+                "est_n": pd.Series(list(counters.values()), dtype="int64"),
+            }
+        )
 
     partial = df.select(key).mapInPandas(misra_gries, schema)
     merged = partial.groupBy(key).agg(F.sum("est_n").alias("est_n"))
