@@ -17,9 +17,11 @@ from offerlens.sources.tables import read_csv_lines
 def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse lines once, write the typed offers and the quarantine, return both."""
     spark = lines.sparkSession
-    classified = csv_lines.classify_lines(lines)
+    # Parsed once, written twice: the cache holds the parsed lines between the writes.
+    classified = csv_lines.classify_lines(lines).cache()
     offers = write_parquet(csv_lines.valid_rows(classified), f"{out_dir}/offers")
     rejects = write_parquet(csv_lines.rejected_rows(classified), f"{out_dir}/quarantine")
+    classified.unpersist()
     return spark.read.parquet(offers), spark.read.parquet(rejects)
 
 
