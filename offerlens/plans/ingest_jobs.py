@@ -1,7 +1,7 @@
 """CSV ingest jobs over the delivered offer CSV lines.
 
-The typed table and the quarantine are written under one work folder with
-overwrite, so a rerun over the same lines leaves both unchanged.
+The typed table and the quarantine are written into a new work folder per
+run; a rerun over the same lines produces the same two tables.
 """
 
 from __future__ import annotations
@@ -25,15 +25,15 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     return spark.read.parquet(offers), spark.read.parquet(rejects)
 
 
-def ingest_offer_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_offer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed offer rows of the valid delivered CSV lines."""
-    offers, _ = ingest_lines(read_csv_lines(spark, data_dir), out_dir or new_work_dir(spark, "csv_ingest"))
+    offers, _ = ingest_lines(read_csv_lines(spark, data_dir), new_work_dir(spark, "csv_ingest"))
     return offers
 
 
-def offer_csv_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def offer_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: invalid non-header lines with the first rule they break."""
-    _, rejects = ingest_lines(read_csv_lines(spark, data_dir), out_dir or new_work_dir(spark, "csv_ingest"))
+    _, rejects = ingest_lines(read_csv_lines(spark, data_dir), new_work_dir(spark, "csv_ingest"))
     return rejects
 
 

@@ -222,9 +222,9 @@ def classify_ordinal(best: DataFrame, work: str) -> DataFrame:
     return rates.join(card, "model_name")
 
 
-def classify_best_code_ordinal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classify_best_code_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first classification job, reported per model and class."""
-    work = out_dir or new_work_dir(spark, "classify_ordinal")
+    work = new_work_dir(spark, "classify_ordinal")
     best_path = write_csv(best_offer_table(spark, data_dir), f"{work}/best_offers")
     return classify_ordinal(read_csv(spark, best_path, BEST_OFFER_SCHEMA), work)
 
@@ -252,8 +252,8 @@ def classify_hashed(best: DataFrame, work: str) -> DataFrame:
     )
 
 
-def classify_best_code_hashed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classify_best_code_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second classification job: test error and accuracy of both models."""
-    work = out_dir or new_work_dir(spark, "classify_hashed")
+    work = new_work_dir(spark, "classify_hashed")
     best_path = write_csv(best_offer_table(spark, data_dir), f"{work}/best_offers")
     return classify_hashed(read_csv(spark, best_path, BEST_OFFER_SCHEMA), work)

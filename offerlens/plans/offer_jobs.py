@@ -2,8 +2,8 @@
 
 Each public function takes a session and the folder holding the landed
 tables and returns a DataFrame.  Jobs that leave a table behind write it
-under a fresh folder of the shared checkpoint root (or ``out_dir``) and
-return the table read back.
+under a fresh folder of the shared checkpoint root and return the table
+read back.
 """
 
 from __future__ import annotations
@@ -28,17 +28,17 @@ def best_offer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.best_offers(enriched_offers(spark, data_dir))
 
 
-def enrich_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the enriched offers table, replacing an earlier one, and return it."""
-    out = out_dir or new_work_dir(spark, "enriched")
+def enrich_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the enriched offers table to a new folder and return it."""
+    out = new_work_dir(spark, "enriched")
     write_parquet(enriched_offers(spark, data_dir), out)
     return spark.read.parquet(out)
 
 
-def best_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the best-offers table as CSV with a header (the classifier input),
     and return it read back under its declared schema."""
-    out = out_dir or new_work_dir(spark, "best_offers")
+    out = new_work_dir(spark, "best_offers")
     write_csv(best_offer_table(spark, data_dir), out)
     return read_csv(spark, out, BEST_OFFER_SCHEMA)
 
@@ -81,21 +81,22 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_arrivals(read_offers(spark, data_dir))
 
 
-def offers_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the offers as CSV (twice, to show overwrite) and read them back."""
-    out = out_dir or new_work_dir(spark, "offers_csv")
+def offers_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the offers as CSV, write them again over that output (one copy
+    remains), and read them back under the declared schema."""
+    out = new_work_dir(spark, "offers_csv")
     offers = read_offers(spark, data_dir)
     write_csv(offers, out)
-    write_csv(offers, out)
+    write_csv(offers, out, replace=True)
     return read_csv(spark, out, OFFER_SCHEMA)
 
 
 def best_offers_incremental(
-    spark: SparkSession, data_dir: str, cutoff: str = "2025-10-01 00:00:00", out_dir: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-10-01 00:00:00"
 ) -> DataFrame:
     """Build the best-offers table from rows loaded before ``cutoff``, then merge
     the rows loaded since into it by key; applying the batch twice is harmless."""
-    base = out_dir or new_work_dir(spark, "best_offers_incremental")
+    base = new_work_dir(spark, "best_offers_incremental")
     offers = read_offers(spark, data_dir)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     older = ops.best_offers(ops.enrich(offers.where(F.col("loaded_at") < cut)))

@@ -140,10 +140,10 @@ def write_wide_matrix(matrix: PriceMatrix, path: str) -> str:
     return write_csv(matrix.wide.orderBy("hotel_name"), path)
 
 
-def hotel_price_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the wide matrix CSV and return the matrix in long form."""
+def hotel_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the wide matrix CSV to a new folder and return the matrix in long form."""
     matrix = matrix_for(spark, data_dir)
-    write_wide_matrix(matrix, out_dir or new_work_dir(spark, "price_matrix"))
+    write_wide_matrix(matrix, new_work_dir(spark, "price_matrix"))
     return matrix.long
 
 

@@ -45,7 +45,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     Cuts the lineage and the optimizer's size estimates of iterative plans;
     unlike a local checkpoint the copy lives on shared storage.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -29,9 +29,13 @@ _CSV_OPTIONS = {
 _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a CSV folder with a header line, replacing earlier output."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> str:
+    """Write ``df`` as a CSV folder with a header line.
+
+    Fails if ``path`` exists unless ``replace`` is set; callers replace only
+    folders they created themselves in the same run.
+    """
+    df.write.mode("overwrite" if replace else "errorifexists").options(**_WRITE_OPTIONS).csv(path)
     return path
 
 
@@ -77,6 +81,6 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
-    """Write ``df`` as Parquet, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to a new folder (fails if ``path`` exists)."""
+    df.write.mode("errorifexists").parquet(path)
     return path

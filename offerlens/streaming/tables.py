@@ -1,14 +1,18 @@
-"""Versioned tables that streaming micro-batches upsert into.
-
-A table lives under ``root`` as one folder per version, ``v<batch id>``.
-Batch b reads version b-1, merges its rows in and writes version b with
-overwrite.  A batch that is replayed after a failure rewrites the same
-version from the same inputs, so the result is exactly-once; the stream's
-checkpoint records which batches committed.
+"""Versioned tables that streaming micro-batches write into.
+
+A table lives under ``root`` as one folder per version, ``v<batch id>``;
+each write goes to a new attempt folder inside it, and a write is
+committed when its ``_SUCCESS`` marker exists.  Batch b reads the newest
+committed version older than b, merges its rows in and writes version b.
+A batch replayed after a failure writes another attempt of the same
+version from the same inputs; readers take one committed attempt per
+version, so the result is exactly-once and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,39 +22,48 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions under ``root`` (folders v<N> holding a success marker)."""
+def _committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict:
+    """{number: committed attempt path} for folders ``<prefix><number>`` under ``root``."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
-        return []
-    found = []
+        return {}
+    jvm = spark.sparkContext._jvm
+    found = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[1:]))
-    return sorted(found)
-
+        if not (name.startswith(prefix) and name[len(prefix):].isdigit()):
+            continue
+        attempts = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(status.getPath())
+            if a.getPath().getName().startswith("attempt-")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if attempts:
+            found[int(name[len(prefix):])] = attempts[-1]
+    return found
 
-def version_path(root: str, version: int) -> str:
-    return f"{root}/v{version}"
 
-
-def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest committed version, or an empty table of ``schema``."""
-    found = versions(spark, root)
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, found[-1]))
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions under ``root``, oldest first."""
+    return sorted(_committed_attempts(spark, root, "v"))
 
 
 def read_before(spark: SparkSession, root: str, version: int, schema) -> DataFrame:
     """The newest committed version older than ``version`` (empty if none)."""
-    older = [v for v in versions(spark, root) if v < version]
+    found = _committed_attempts(spark, root, "v")
+    older = [v for v in found if v < version]
     if not older:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, older[-1]))
+    return spark.read.schema(schema).parquet(found[max(older)])
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest committed version, or an empty table of ``schema``."""
+    found = _committed_attempts(spark, root, "v")
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(found[max(found)])
 
 
 def replace_by_key(current: DataFrame, updates: DataFrame, keys) -> DataFrame:
@@ -61,30 +74,20 @@ def replace_by_key(current: DataFrame, updates: DataFrame, keys) -> DataFrame:
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+    """Write one version as a new attempt folder; returns its path."""
+    path = f"{root}/v{version}/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder (a replay overwrites it)."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    """Write one micro-batch's rows as a new attempt of that batch."""
+    df.write.mode("errorifexists").parquet(f"{root}/batch{batch_id}/attempt-{uuid.uuid4().hex[:12]}")
 
 
 def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All rows written by ``append_batch`` so far."""
-    fs, hpath = _fs(spark, root)
-    if not fs.exists(hpath):
+    """All rows written by ``append_batch``: one committed attempt per batch."""
+    found = _committed_attempts(spark, root, "batch")
+    if not found:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*[f.name for f in schema.fields])
-
-
-__all__ = [
-    "append_batch",
-    "read_appended",
-    "read_before",
-    "read_latest",
-    "replace_by_key",
-    "versions",
-    "write_version",
-]
+    return spark.read.schema(schema).parquet(*[found[b] for b in sorted(found)])

@@ -79,12 +79,20 @@ def test_csv_round_trip_keeps_every_value(spark):
     df = spark.createDataFrame(rows, OFFER_SCHEMA)
     path = new_work_dir(spark, "test_roundtrip")
     write_csv(df, path)
-    write_csv(df, path)
+    write_csv(df, path, replace=True)
     back = read_csv(spark, path, OFFER_SCHEMA)
     assert back.count() == len(rows)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_existing_output_is_never_replaced_by_default(spark):
+    path = new_work_dir(spark, "test_no_clobber")
+    df = spark.createDataFrame([(1,)], "x int")
+    write_csv(df, path)
+    with pytest.raises(Exception):
+        write_csv(df, path)
+
+
 @pytest.mark.parametrize("bad", ["1,2", '"unterminated,x'])
 def test_short_or_broken_lines_are_rejected(spark, bad):
     rows = [(1, "f.csv", 1, bad)]
