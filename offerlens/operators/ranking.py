@@ -53,3 +53,37 @@ def dense_codes(df: DataFrame, col: str, name: str) -> DataFrame:
     """
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
     return row_number_global(distinct, [col], name)
+
+
+def running_totals(df: DataFrame, group_cols, order_col: str, value_cols, descending: bool = True,
+                   num_partitions: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` within each group, in ``order_col``
+    order, plus each group's grand totals (columns ``cum_<v>`` and ``total_<v>``).
+
+    Rows are range-partitioned on (group, order), so a group of any size is
+    spread over consecutive partitions.  Running sums are computed inside
+    each (partition, group) slice, then shifted by the totals of the same
+    group's earlier partitions, taken from a table with one row per
+    (partition, group).  ``order_col`` must be unique within a group.
+    """
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    keys = [F.col(c) for c in group_cols]
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    ranged = df.repartitionByRange(n, *keys, order).withColumn("_part", F.spark_partition_id())
+    slice_window = Window.partitionBy("_part", *group_cols).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(v).over(slice_window).alias(f"_local_{v}") for v in value_cols])
+    slices = ranged.groupBy("_part", *group_cols).agg(*[F.sum(v).alias(f"_slice_{v}") for v in value_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
+    offsets = slices.select(
+        "_part",
+        *group_cols,
+        *[F.coalesce(F.sum(f"_slice_{v}").over(earlier), F.lit(0)).alias(f"_offset_{v}") for v in value_cols],
+        *[F.sum(f"_slice_{v}").over(whole).alias(f"total_{v}") for v in value_cols],
+    )
+    joined = local.join(offsets, ["_part", *group_cols])
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_local_{v}") + F.col(f"_offset_{v}")).alias(f"cum_{v}") for v in value_cols],
+        *[F.col(f"total_{v}") for v in value_cols],
+    )
