@@ -12,7 +12,8 @@ instead of appending twice.
 * ``hotel_counts_stream``: running counts per hotel kept in Spark's state
   store; changed keys are upserted into a versioned table.
 * ``best_offers_stream``: each batch's best offers merged into the table by
-  key (larger discount wins, lowest code on ties -- an idempotent merge).
+  key (larger discount wins, lowest code on ties -- an idempotent merge),
+  rewriting only the snapshot days the batch touches.
 * ``daily_lowest_price_stream``: late rows go to a side table; on-time rows
   update per-(hotel, snapshot day) counts and minimum prices; a day is
   marked closed once arrivals have passed its deadline.
@@ -89,22 +90,32 @@ def hotel_counts_stream(
 
 
 def best_offers_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Keep the best-offers table current: merge each batch's best offers by key."""
+    """Keep the best-offers table current: merge each batch's best offers by key.
+
+    The table is sliced by snapshot day; a batch rewrites only the days it
+    touches (read the newest slice of each such day, merge, write new
+    slices), so a batch costs the size of its days, not of the table.
+    """
     enriched = offer_ops.enrich(offer_stream(spark, source_dir))
+    day = F.to_date("snapshot_date")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = tables.read_before(spark, table_dir, batch_id, BEST_OFFER_SCHEMA)
-        batch_best = offer_ops.best_offers(batch)
+        batch_best = offer_ops.best_offers(batch).cache()
+        # The days one micro-batch touches: a short list, bounded by its rows.
+        days = {str(r[0]) for r in batch_best.select(day).distinct().collect()}
+        current = tables.read_days(spark, table_dir, BEST_OFFER_SCHEMA, days, before=batch_id)
         touched = current.join(
             batch_best.select(*BEST_OFFER_KEY),
             [current[k].eqNullSafe(batch_best[k]) for k in BEST_OFFER_KEY],
             "left_semi",
         )
         updated = offer_ops.merge_best_offers(touched, batch_best)
-        tables.write_version(tables.replace_by_key(current, updated, BEST_OFFER_KEY), table_dir, batch_id)
+        merged = tables.replace_by_key(current, updated, BEST_OFFER_KEY)
+        tables.write_days(merged.withColumn("_day", day), table_dir, batch_id, "_day")
+        batch_best.unpersist()
 
     _run(enriched.writeStream.foreachBatch(merge), checkpoint_dir)
-    return tables.read_latest(spark, table_dir, BEST_OFFER_SCHEMA)
+    return tables.read_days(spark, table_dir, BEST_OFFER_SCHEMA)
 
 
 DAILY_SCHEMA = T.StructType(

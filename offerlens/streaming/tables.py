@@ -91,3 +91,37 @@ def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
     if not found:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[found[b] for b in sorted(found)])
+
+
+def _day_slices(spark: SparkSession, root: str, before: int | None = None) -> dict:
+    """{day text: folder} of the newest committed slice of each day.
+
+    A day-partitioned table is written per batch as ``batch<id>/attempt-*/
+    day=<yyyy-mm-dd>``; the newest batch that wrote a day holds that day.
+    """
+    fs, _ = _fs(spark, root)
+    jvm = spark.sparkContext._jvm
+    newest = {}
+    for batch_id, attempt in sorted(_committed_attempts(spark, root, "batch").items()):
+        if before is not None and batch_id >= before:
+            continue
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(attempt)):
+            name = st.getPath().getName()
+            if name.startswith("day="):
+                newest[name[4:]] = st.getPath().toString()
+    return newest
+
+
+def read_days(spark: SparkSession, root: str, schema, days=None, before: int | None = None) -> DataFrame:
+    """The newest committed slices of ``days`` (all days when None) before batch ``before``."""
+    slices = _day_slices(spark, root, before)
+    wanted = [slices[d] for d in sorted(slices) if days is None or d in days]
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*wanted)
+
+
+def write_days(df: DataFrame, root: str, batch_id: int, day_col: str) -> None:
+    """Write a batch's new slices, one folder per day, as a new attempt."""
+    out = df.withColumn("day", df[day_col].cast("string")).drop(day_col)
+    out.write.mode("errorifexists").partitionBy("day").parquet(f"{root}/batch{batch_id}/attempt-{uuid.uuid4().hex[:12]}")
