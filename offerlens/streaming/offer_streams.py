@@ -150,13 +150,17 @@ def daily_lowest_price_stream(
 
     A row is on time when it lands before midnight ``allowed_days + 1`` days
     after its snapshot day; later rows go to the side table and never change
-    the result.  A day is closed once some arrival has passed its deadline.
+    the result.  The table is sliced by snapshot day and a batch rewrites
+    only the days it touches.  A day is closed (can no longer change) once
+    some arrival has passed its deadline; ``closed`` is derived from the
+    newest arrival seen, recorded per batch.
     """
     daily_root, late_root, progress_root = f"{table_dir}/daily", f"{table_dir}/late", f"{table_dir}/progress"
     rows = offer_stream(spark, source_dir)
+    day = F.to_date("snapshot_date")
+    stored = T.StructType([f for f in DAILY_SCHEMA.fields if f.name != "closed"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date("snapshot_date")
         deadline = F.date_add(day, allowed_days + 1).cast("timestamp_ntz")
         tables.append_batch(offer_ops.late_arrivals(batch, allowed_days), late_root, batch_id)
         on_time = batch.where(
@@ -164,25 +168,30 @@ def daily_lowest_price_stream(
         )
         partial = on_time.groupBy("hotel_name", day.alias("snapshot_day")).agg(
             F.count(F.lit(1)).alias("offers"), F.min("discount_price").alias("lowest_price")
-        )
+        ).cache()
         progress = tables.read_before(spark, progress_root, batch_id, PROGRESS_SCHEMA)
         seen = progress.unionByName(batch.agg(F.max("loaded_at").alias("max_loaded_at"))).agg(
             F.max("max_loaded_at").alias("max_loaded_at")
         )
-        seen_path = tables.write_version(seen, progress_root, batch_id)
-        horizon = spark.read.parquet(seen_path).first()[0]
-        current = tables.read_before(spark, daily_root, batch_id, DAILY_SCHEMA).drop("closed")
+        tables.write_version(seen, progress_root, batch_id)
+        # The days one micro-batch touches: a short list, bounded by its rows.
+        days = {str(r[0]) for r in partial.select("snapshot_day").distinct().collect()}
+        current = tables.read_days(spark, daily_root, stored, days, before=batch_id)
         merged = (
             current.unionByName(partial)
             .groupBy("hotel_name", "snapshot_day")
             .agg(F.sum("offers").alias("offers"), F.min("lowest_price").alias("lowest_price"))
         )
-        horizon_ts = F.lit(horizon.isoformat(sep=" ") if horizon else None).cast("timestamp_ntz")
-        closed = horizon_ts >= F.date_add("snapshot_day", allowed_days + 1).cast("timestamp_ntz")
-        tables.write_version(merged.withColumn("closed", F.coalesce(closed, F.lit(False))), daily_root, batch_id)
+        tables.write_days(merged.withColumn("_day", F.col("snapshot_day")), daily_root, batch_id, "_day")
+        partial.unpersist()
 
     _run(rows.writeStream.foreachBatch(process), checkpoint_dir)
-    return tables.read_latest(spark, daily_root, DAILY_SCHEMA), tables.read_appended(spark, late_root, LATE_SCHEMA)
+    horizon_row = tables.read_latest(spark, progress_root, PROGRESS_SCHEMA).first()
+    horizon = horizon_row[0] if horizon_row else None
+    horizon_ts = F.lit(horizon.isoformat(sep=" ") if horizon else None).cast("timestamp_ntz")
+    closed = horizon_ts >= F.date_add("snapshot_day", allowed_days + 1).cast("timestamp_ntz")
+    daily = tables.read_days(spark, daily_root, stored).withColumn("closed", F.coalesce(closed, F.lit(False)))
+    return daily, tables.read_appended(spark, late_root, LATE_SCHEMA)
 
 
 def csv_file_stream(spark: SparkSession, source_dir: str, max_files: int = 4) -> DataFrame:
