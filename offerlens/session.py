@@ -46,7 +46,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     unlike a local checkpoint the copy lives on shared storage.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so reading back needs no footer inference.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
