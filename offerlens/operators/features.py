@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.dates import epoch_seconds_date, epoch_seconds_ntz, weekday_number
 from offerlens.functions.encodings import byte_literal_text, md5_prefix_double, name_hash
-from offerlens.operators.ranking import dense_codes
+from offerlens.operators.ranking import row_number_global
 from offerlens.schema import BEST_OFFER_KEY
 
 ROW_KEY = BEST_OFFER_KEY
@@ -68,11 +68,22 @@ def ordinal_features(best: DataFrame) -> DataFrame:
     rows = model_rows(best).select(
         *ROW_KEY, "label", "day_diff", *[fn().alias(f"_t_{name}") for name, fn in _ORDINAL_TEXT.items()]
     )
+    # All four vocabularies are ranked in one distributed rank over
+    # (column, text); each column's codes start at its first rank.
+    entries = F.explode(
+        F.array(*[F.struct(F.lit(name).alias("_col"), F.col(f"_t_{name}").alias("_text")) for name in _ORDINAL_TEXT])
+    )
+    vocab = rows.select(entries.alias("_e")).select("_e._col", "_e._text").where(F.col("_text").isNotNull()).distinct()
+    ranked = row_number_global(vocab, ["_col", "_text"], "_r")
+    starts = ranked.groupBy("_col").agg(F.min("_r").alias("_start"))
+    codes = ranked.join(F.broadcast(starts), "_col").select("_col", "_text", (F.col("_r") - F.col("_start")).alias("_code"))
+    codes = codes.cache()
     out = rows
     for name in _ORDINAL_TEXT:
-        text = f"_t_{name}"
-        vocab = dense_codes(rows, text, name)
-        out = out.join(vocab, text, "left")
+        column = codes.where(F.col("_col") == name).select(
+            F.col("_text").alias(f"_t_{name}"), F.col("_code").alias(name)
+        )
+        out = out.join(column, f"_t_{name}", "left")
     return out.select(
         *ROW_KEY,
         "label",
