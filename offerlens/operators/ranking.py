@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.session import shuffle_partitions
+from offerlens.session import materialize, new_work_dir, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -32,6 +32,9 @@ def row_number_global(df: DataFrame, order_cols, name: str = "row_number", num_p
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
+    # Written once so the partition sizes and the rows agree on partition ids
+    # and positions, even if the range partitioning were computed again.
+    ranged = materialize(ranged, new_work_dir(df.sparkSession, "row_number"))
     sizes = ranged.groupBy("_part").agg((F.max("_local") + 1).alias("_size"))
     offsets = sizes.select(
         "_part",
@@ -61,7 +64,8 @@ def running_totals(df: DataFrame, group_cols, order_col: str, value_cols, descen
     order, plus each group's grand totals (columns ``cum_<v>`` and ``total_<v>``).
 
     Rows are range-partitioned on (group, order), so a group of any size is
-    spread over consecutive partitions.  Running sums are computed inside
+    spread over consecutive partitions; the partitioned rows are written to
+    the shared work folder once and both passes read that copy.  Running sums are computed inside
     each (partition, group) slice, then shifted by the totals of the same
     group's earlier partitions, taken from a table with one row per
     (partition, group).  ``order_col`` must be unique within a group.
@@ -70,6 +74,9 @@ def running_totals(df: DataFrame, group_cols, order_col: str, value_cols, descen
     keys = [F.col(c) for c in group_cols]
     n = num_partitions or shuffle_partitions(df.sparkSession)
     ranged = df.repartitionByRange(n, *keys, order).withColumn("_part", F.spark_partition_id())
+    # Written once so both branches below see the same partition ids, even
+    # if the range partitioning were computed again.
+    ranged = materialize(ranged, new_work_dir(df.sparkSession, "running_totals"))
     slice_window = Window.partitionBy("_part", *group_cols).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(v).over(slice_window).alias(f"_local_{v}") for v in value_cols])
     slices = ranged.groupBy("_part", *group_cols).agg(*[F.sum(v).alias(f"_slice_{v}") for v in value_cols])
