@@ -2,8 +2,7 @@
 
 Intermediate tables that cut a long lineage (iterative jobs) or that a job
 must leave behind (sinks, checkpoints of streams) live under the folder the
-cluster names in ``spark.checkpoint.dir`` (or, when the session names none,
-under its warehouse directory).  That folder is shared by every
+cluster names in ``spark.checkpoint.dir``.  That folder is shared by every
 executor, so a table written there survives the loss of the executor that
 wrote it.  Each call gets a fresh sub-folder, so nothing here ever removes
 or overwrites a path it did not create in the same run.
@@ -19,18 +18,17 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or set on the session's context.
 
-    When the session names none, a folder under the session's warehouse
-    directory (the shared table store of a cluster) is used and registered
-    as the session's checkpoint directory.
+    Raises when neither is set: any folder chosen here could be local to one
+    machine, where the other executors cannot read it.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
-        root = f"{warehouse}/_offerlens_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(_CHECKPOINT_KEY, root)
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder that the driver and all executors share, "
+            "or call spark.sparkContext.setCheckpointDir"
+        )
     return root.rstrip("/")
 
 
