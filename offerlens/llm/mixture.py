@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.text import SPACES
 from offerlens.operators.ranking import running_totals
-from offerlens.session import materialize, new_work_dir
+from offerlens.session import materialize, new_work_dir, shuffle_partitions
 from offerlens.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -101,7 +101,8 @@ def mix_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: i
         "all_slots", F.sum("slots").over(Window.partitionBy())
     )
     chunks = placed.where("slots > 0").withColumn("chunk", F.explode(F.expr(f"sequence(0L, (slots - 1) div {_CHUNK})")))
-    numbered = chunks.repartition("source_no", "chunk").withColumn(
+    # A fixed count, since these rows are few and small until they unfold.
+    numbered = chunks.repartition(shuffle_partitions(sources.sparkSession), "source_no", "chunk").withColumn(
         "n", F.explode(F.expr(f"sequence(chunk * {_CHUNK}, least(slots, (chunk + 1) * {_CHUNK}) - 1)"))
     )
     slot = permuted(F.col("first") + F.col("n"), F.col("all_slots"), F.lit("slots"))
@@ -142,7 +143,8 @@ def mix_sources(
         F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")).alias("to_word"),
         F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0)).alias("place"),
     )
-    pieces = mix_slots(sources, block_words, shard_slots).join(blocks, ["source_no", "block"])
+    # Slots grow with the corpus although they come from one row per source, so they must not be broadcast.
+    pieces = mix_slots(sources, block_words, shard_slots).hint("merge").join(blocks, ["source_no", "block"])
     return rows, pieces.select("shard", "slot", "place", "row_id", "doc_id", "from_word", "to_word")
 
 
