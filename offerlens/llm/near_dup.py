@@ -6,8 +6,8 @@ packed into longs, estimate a candidate pair's similarity by counting equal
 bits, corrected for chance.  Pairs that pass are confirmed on the full sets.
 
 Equal sets collapse first, so thousands of copies cost as much as one.  Within
-a band's bucket every member is compared with the smallest one only, never all
-with all.  Once those links have merged the bucket's members into components,
+a band's bucket every member is compared with the most central one only, never
+all with all.  Once those links have merged the bucket's members into components,
 members outside the bucket's largest component are compared with the rest, so
 no link between two components is missed.
 """
@@ -32,6 +32,7 @@ SHINGLE = 5
 SIMILARITY = 0.75
 BANDS = 32
 ROWS = 5
+FINE_HASHES = 2048  # for texts of crowded buckets, where a rough estimate leaves too many pairs
 _BITS = 2  # kept of each minimum
 _MARGIN = 4.5  # standard errors that an estimate may lie under the threshold
 _BLOCK = 1 << 16  # shingles hashed at a time, to stay in the cache
@@ -195,6 +196,18 @@ def _sketcher(bands: int, rows: int):
     return sketch
 
 
+def _fine_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """node and the packed bits of FINE_HASHES minima of every text with words."""
+    for batch in batches:
+        for start in range(0, len(batch), 1024):
+            part = batch.slice(start, 1024)
+            sets = list(shingle_sets(part.column("text")))
+            full = [i for i, s in enumerate(sets) if len(s)]
+            if full:
+                bits = packed_bits(minima([sets[i] for i in full], FINE_HASHES))
+                yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(full)), _lists(bits)], ["node", "fine"])
+
+
 def differing(a: str, b: str) -> Column:
     """In how many minima the packed bits of ``a`` and ``b`` differ."""
     low = F.lit(0x5555555555555555)
@@ -245,11 +258,15 @@ class NearDuplicates:
     def links(self) -> DataFrame:
         """node, component for every node linked to another."""
         keyed = self.nodes.select("node", F.explode("keys").alias("key"))
-        buckets = self._keep(
-            keyed.groupBy("key").agg(F.min("node").alias("center"), F.count("*").alias("members")).where("members > 1"), "buckets"
-        )
+        sizes = self._keep(keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "bucket-sizes")
+        placed = self._keep(keyed.join(sizes, "key"), "placed")
+        # The text that others were copied from shares buckets with most of them, so it makes the best center.
+        company = placed.groupBy("node").agg(F.sum("members").alias("company"))
+        centers = placed.join(company, "node").groupBy("key").agg(F.max_by("node", "company").alias("center"))
+        centers = self._keep(centers, "centers")
+        keyed = placed.join(centers, "key")
         bits = self.nodes.select("node", "bits")
-        stars = keyed.join(buckets, "key").where("node != center").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
+        stars = keyed.where("node != center").select(F.least("center", "node").alias("a"), F.greatest("center", "node").alias("b")).distinct()
         near = (
             stars.join(bits.toDF("a", "bits_a"), "a").join(bits.toDF("b", "bits_b"), "b")
             .where(differing("bits_a", "bits_b") <= self.cut).select("a", "b")
@@ -257,7 +274,7 @@ class NearDuplicates:
         first = self._keep(self.confirmed(self._keep(near, "star-pairs")), "star-links")
         groups = connected_components(first)
         # Buckets of three or more that still hold several components.
-        members = keyed.join(buckets.where("members > 2"), "key").join(groups, "node", "left").select(
+        members = keyed.where("members > 2").join(groups, "node", "left").select(
             "key", "node", "center", F.coalesce("component", "node").alias("component")
         )
         members = self._keep(members, "members")
@@ -265,16 +282,22 @@ class NearDuplicates:
         largest = sizes.groupBy("key").agg(
             F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components")
         )
-        open_members = members.join(self._keep(largest.where("components > 1"), "open-buckets"), "key").join(bits, "node")
-        open_members = self._keep(open_members, "open-members")
-        few = open_members.where("component != largest and node != center").select(
-            "key", F.col("node").alias("x"), F.col("component").alias("cx"), F.col("bits").alias("bits_x")
-        )
-        rest = open_members.where("node != center").select(
-            "key", F.col("node").alias("y"), F.col("component").alias("cy"), F.col("bits").alias("bits_y")
+        open_members = self._keep(members.join(self._keep(largest.where("components > 1"), "open-buckets"), "key"), "open-members")
+        crowd = open_members.select("node").distinct().join(self.nodes, "node")
+        texts = self.items.where("text is not null").withColumnRenamed("id", "node").join(crowd.select("node"), "node")
+        fine = self._keep(texts.select("node", "text").mapInArrow(_fine_sketch, f"node {self.kind}, fine array<long>"), "fine-bits")
+        open_members = open_members.where("node != center").join(crowd.join(fine, "node"), "node")
+        x = open_members.where("component != largest").select(*[F.col(c).alias(f"{c}_x") for c in open_members.columns])
+        y = open_members.select(*[F.col(c).alias(f"{c}_y") for c in open_members.columns])
+        across = x.join(
+            y,
+            (F.col("key_x") == F.col("key_y")) & (F.col("component_x") != F.col("component_y"))
+            & (differing("bits_x", "bits_y") <= self.cut)
+            & (differing("fine_x", "fine_y") <= most_differing(FINE_HASHES, self.percent / 100))
+            & (F.get(F.array_intersect("keys_x", "keys_y"), F.lit(0)) == F.col("key_x")),  # only in the first bucket they share
         )
-        across = few.join(rest, (few["key"] == rest["key"]) & (F.col("cx") != F.col("cy")) & (differing("bits_x", "bits_y") <= self.cut))
-        pairs = self._keep(across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "cross-pairs")
+        low, high = F.least("node_x", "node_y"), F.greatest("node_x", "node_y")
+        pairs = self._keep(across.select(low.alias("a"), high.alias("b")).distinct(), "cross-pairs")
         more = self._keep(self.confirmed(pairs), "cross-links")
         return groups if more.isEmpty() else connected_components(first.unionByName(more))
 
