@@ -53,10 +53,10 @@ def hashed_features(best: DataFrame) -> DataFrame:
     )
 
 
-# Text form of each ordinally encoded column, and the feature it becomes.
+# Wall-clock text, which does not depend on the session's time zone, of each ordinally encoded column, and the feature it becomes.
 _ORDINAL_TEXT = {
-    "f_snapshot": lambda: F.date_format("snapshot_date", "yyyy-MM-dd HH:mm:ss"),
-    "f_checkin": lambda: F.date_format("checkin_date", "yyyy-MM-dd"),
+    "f_snapshot": lambda: F.substring(F.col("snapshot_date").cast("string"), 1, 19),
+    "f_checkin": lambda: F.col("checkin_date").cast("string"),
     "f_hotel": lambda: F.col("hotel_name"),
     "f_weekday": lambda: F.col("week_day"),
 }

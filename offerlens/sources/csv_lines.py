@@ -10,7 +10,7 @@ Rules, in the order a line is checked:
 1. ``field_count``: exactly ten fields after quote-aware splitting;
 2. ``bad_date``: both dates present and real, in an accepted layout;
 3. ``bad_number``: integer fields are integers; prices and stars are
-   empty or numbers;
+   empty or numbers, and stars fit an INT;
 4. ``missing_hotel``: the hotel name is not empty.
 
 Header lines (text equal to the header, wherever they stand) are skipped.
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from offerlens.functions.dates import parse_timestamp_ntz
 from offerlens.schema import CSV_HEADER, CSV_TEXT_COLUMNS
 
-# A field: either double-quoted (with "" for a quote inside) or any run of
-# characters other than a comma; each match starts the line or follows a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A field and the comma before it: either double-quoted (with "" for a quote
+# inside) or any run of characters other than a comma.  The possessive
+# quantifiers never step back, so the length of a field is not limited.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE_LAYOUTS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
@@ -42,7 +43,7 @@ def clean_text(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Quote-aware split of a CSV line into unquoted field texts."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -86,7 +87,7 @@ def _typed_columns() -> dict:
         "discount_code": integer(7, "INT"),
         "available_rooms": integer(8, "INT"),
         "hotel_name": _field(9),
-        "hotel_stars": number(10).cast("int"),
+        "hotel_stars": F.when(_field(10).rlike(_NUMBER), F.expr("try_cast(try_cast(try_element_at(_fields, 10) AS DOUBLE) AS INT)")),
     }
 
 
@@ -103,6 +104,7 @@ def _reason() -> Column:
     for i, name in [(5, "original_price"), (6, "discount_price"), (10, "hotel_stars")]:
         cond = (_field(i) != F.lit("")) & ~_field(i).rlike(_NUMBER)
         bad_optional = cond if bad_optional is None else bad_optional | cond
+    bad_optional = bad_optional | ((_field(10) != F.lit("")) & cols["hotel_stars"].isNull())
     return (
         F.when(n != 10, F.lit("field_count"))
         .when(bad_date, F.lit("bad_date"))

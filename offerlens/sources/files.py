@@ -26,7 +26,8 @@ _CSV_OPTIONS = {
 }
 
 # On write an empty string is quoted (""), so it stays apart from a null.
-_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""'}
+# A file that may hold line feeds is read by one task, so its size is bounded.
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "maxRecordsPerFile": "1000000"}
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> str:
@@ -53,6 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
         .option("emptyValue", _EMPTY_MARKER)
+        .option("multiLine", "true")  # texts may hold line feeds
+        .option("lineSep", "\n")
         .option("mode", "FAILFAST")
         .csv(path)
     )
