@@ -70,12 +70,12 @@ def dedup_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity: fl
     found = NearDuplicates(paragraphs(docs, min_words), similarity, BANDS, ROWS)
     folder = new_work_dir(docs.sparkSession, "paragraphs")
     groups = materialize(found.groups().select("id", "component"), f"{folder}/groups")
-    shared = materialize(groups.groupBy("component").agg(F.count("*").alias("copies")).where("copies > 1"), f"{folder}/shared")
+    shared = materialize(groups.groupBy("component").agg(F.count_distinct("id").alias("copies")).where("copies > 1"), f"{folder}/shared")
     members = groups.join(shared, "component").select(
         *place_of(F.col("id")), owner_of(F.col("component")).alias("first"), (F.col("id") != F.col("component")).alias("removed")
     )
     by_row = members.groupBy("owner", "hash_bits").agg(
-        F.count("*").alias("n_shared"),
+        F.size(F.collect_set("pos")).alias("n_shared"),
         F.collect_set(F.when(F.col("removed"), F.col("pos"))).alias("gone"),
         F.array_sort(F.collect_set(F.when(F.col("first") != NO_ID, F.col("first")))).alias("shared_from"),
     )
