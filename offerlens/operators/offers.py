@@ -62,6 +62,47 @@ def best_offers(enriched: DataFrame) -> DataFrame:
     )
 
 
+def best_offers_by_stay_length(enriched: DataFrame) -> DataFrame:
+    """As :func:`best_offers`, but stays of a different number of nights are kept apart."""
+    best = enriched.groupBy(*BEST_OFFER_KEY, "days").agg(
+        F.max(_best_code_key(F.col("discount_diff"), F.col("discount_code"))).alias("best")
+    )
+    return best.select(
+        *BEST_OFFER_KEY,
+        "days",
+        F.col("best.code").alias("discount_code"),
+        lead_days("snapshot_date", "checkin_date").alias("day_diff"),
+        weekday_name("checkin_date").alias("week_day"),
+        F.col("best.diff").alias("discount_diff"),
+    )
+
+
+def price_changes(offers: DataFrame) -> DataFrame:
+    """Every quote whose price differs from the one before it for the same stay and code.
+
+    Rows of one snapshot count as one quote at their lowest price.  Rows
+    without hotel, nights, code or price are left out.  The window runs over
+    the quotes of one hotel, date, stay length and code, so a hot hotel is
+    spread over tasks.
+    """
+    series = ["hotel_name", "checkin_date", "days", "discount_code"]
+    quotes = (
+        offers.dropna(subset=["hotel_name", "days", "discount_code", "discount_price"])
+        .groupBy(*series, "snapshot_date")
+        .agg(F.min("discount_price").alias("price"))
+    )
+    order = Window.partitionBy(*series).orderBy("snapshot_date")
+    with_previous = quotes.select(
+        *series,
+        "snapshot_date",
+        F.lag("snapshot_date").over(order).alias("previous_snapshot_date"),
+        F.lag("price").over(order).alias("previous_price"),
+        "price",
+    )
+    changed = with_previous.where(F.col("price") != F.col("previous_price"))
+    return changed.withColumn("price_change", F.col("price") - F.col("previous_price"))
+
+
 def merge_best_offers(current: DataFrame, batch_best: DataFrame) -> DataFrame:
     """Merge two best-offer tables by key: the larger discount wins, lowest code on ties.
 

@@ -1,54 +1,24 @@
 """Approximate summaries in one pass with bounded memory.
 
-* Heavy hitters: a Misra-Gries summary of at most ``m`` counters per
-  partition, merged across partitions (the summaries are mergeable: the
-  merged estimate undercounts every key by at most N / (m + 1)).
+* Heavy hitters: Spark's mergeable frequent-items sketch.
 * Distinct counts: HLL sketches per group, merged by partial aggregation.
 * Quantiles: Spark's mergeable percentile sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_hitters(df: DataFrame, key: str, k: int, m: int = 4000) -> DataFrame:
-    """Approximate top-k keys by count, with estimated counts.
+def heavy_hitters(df: DataFrame, key: str, k: int, tracked: int = 10000) -> DataFrame:
+    """Approximate top-k keys by count, with estimated counts in ``est_n``.
 
-    Each partition keeps at most ``m`` counters; the union of the summaries
-    is summed per key and reduced to ``m`` counters again by subtracting the
-    (m+1)-th largest total.  Every estimate undercounts by at most
-    N / (m + 1); the k keys with the largest estimates are returned.
+    Each task tracks at most ``tracked`` keys, so memory is bounded whatever
+    the number of keys; more of them make the estimates closer.
     """
-    schema = f"`{key}` string, est_n long"
-
-    # Defined here so that it travels to the Python workers by value.
-    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for batch in batches:
-            for value, count in batch[key].dropna().value_counts(sort=False).items():
-                counters[value] = counters.get(value, 0) + int(count)
-            if len(counters) > m:
-                cut = sorted(counters.values(), reverse=True)[m]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        yield pd.DataFrame(
-            {
-                key: pd.Series([str(v) for v in counters.keys()], dtype="object"),
-                "est_n": pd.Series(list(counters.values()), dtype="int64"),
-            }
-        )
-
-    partial = df.select(key).mapInPandas(misra_gries, schema)
-    merged = partial.groupBy(key).agg(F.sum("est_n").alias("est_n"))
-    # The (m+1)-th largest total, from a bounded top-(m+1) (never a global sort).
-    top = merged.orderBy(F.col("est_n").desc()).limit(m + 1).agg(F.count(F.lit(1)), F.min("est_n")).first()
-    cut_value = int(top[1]) if top[0] == m + 1 else 0
-    reduced = merged.select(key, (F.col("est_n") - F.lit(cut_value)).alias("est_n")).where(F.col("est_n") > 0)
-    return reduced.orderBy(F.col("est_n").desc(), F.col(key)).limit(k)
+    top = F.call_function("approx_top_k", F.col(key), F.lit(k), F.lit(tracked))
+    return df.agg(top.alias("top")).select(F.inline("top").alias(key, "est_n"))
 
 
 def distinct_estimate(df: DataFrame, group: str, value: str, lg_k: int = 14) -> DataFrame:

@@ -12,7 +12,7 @@ from offerlens.sources.tables import read_offers
 
 
 def approx_top_hotels(spark: SparkSession, data_dir: str, k: int = 150) -> DataFrame:
-    """Approximate k most-offered hotels with estimated counts (Misra-Gries)."""
+    """Approximate k most-offered hotels with estimated counts."""
     offers = read_offers(spark, data_dir, ["hotel_name"]).where(F.col("hotel_name").isNotNull())
     return sketches.heavy_hitters(offers, "hotel_name", k)
 

@@ -43,6 +43,16 @@ def best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, out, BEST_OFFER_SCHEMA)
 
 
+def best_offers_by_stay_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best offer per snapshot time, check-in date, hotel and number of nights."""
+    return ops.best_offers_by_stay_length(enriched_offers(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time a stay's price under a code went up or down between snapshots."""
+    return ops.price_changes(read_offers(spark, data_dir))
+
+
 def best_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each code gives the largest discount, with its share."""
     return ops.code_share(best_offer_table(spark, data_dir), [])

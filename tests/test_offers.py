@@ -128,3 +128,20 @@ def test_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(discount_code), EqualTo(discount_code,3)]" in (
         df._jdf.queryExecution().executedPlan().toString()
     )
+
+
+def test_best_offers_keep_stay_lengths_apart(spark):
+    longer = small_offers(spark).where("hotel_name = 'Alpha Inn' and discount_code = 1").withColumn("days", F.lit(9))
+    best = ops.best_offers_by_stay_length(ops.enrich(small_offers(spark).unionByName(longer)))
+    got = {(r.snapshot_date.day, r.days): (r.discount_code, r.discount_diff) for r in best.where("hotel_name = 'Alpha Inn'").collect()}
+    assert got == {(17, 5): (2, 300.0), (17, 9): (1, 200.0), (18, 5): (1, 50.0), (18, 9): (1, 50.0)}
+
+
+def test_price_changes_compare_neighbouring_quotes(spark):
+    offers = small_offers(spark)
+    day = F.expr("interval 1 day")
+    same_price_later = offers.where("snapshot_id = 2 and hotel_name = 'Alpha Inn'").withColumn("snapshot_date", F.col("snapshot_date") + day)
+    no_price = offers.withColumn("discount_price", F.lit(None).cast("double"))
+    rows = ops.price_changes(offers.unionByName(offers).unionByName(same_price_later).unionByName(no_price)).collect()
+    assert [(r.hotel_name, r.discount_code, r.previous_price, r.price, r.price_change) for r in rows] == [("Alpha Inn", 1, 1000.0, 950.0, -50.0)]
+    assert (rows[0].previous_snapshot_date.day, rows[0].snapshot_date.day) == (17, 18)
