@@ -67,8 +67,10 @@ def dedup_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity: fl
     The first copy is the one in the smallest doc_id, then the highest line.
     Null or empty text is one empty line and shares nothing.
     """
-    found = NearDuplicates(paragraphs(docs, min_words), similarity, BANDS, ROWS)
     folder = new_work_dir(docs.sparkSession, "paragraphs")
+    # Written once: candidate search and verification read the paragraphs several times, and cutting texts is slow.
+    items = materialize(paragraphs(docs, min_words), f"{folder}/items")
+    found = NearDuplicates(items, similarity, BANDS, ROWS)
     groups = materialize(found.groups().select("id", "component"), f"{folder}/groups")
     shared = materialize(groups.groupBy("component").agg(F.count_distinct("id").alias("copies")).where("copies > 1"), f"{folder}/shared")
     members = groups.join(shared, "component").select(
