@@ -19,6 +19,7 @@ from offerlens.functions.dates import epoch_seconds_date, epoch_seconds_ntz, wee
 from offerlens.functions.encodings import byte_literal_text, md5_prefix_double, name_hash
 from offerlens.operators.ranking import row_number_global
 from offerlens.schema import BEST_OFFER_KEY
+from offerlens.session import materialize, new_work_dir
 
 ROW_KEY = BEST_OFFER_KEY
 
@@ -77,13 +78,15 @@ def ordinal_features(best: DataFrame) -> DataFrame:
     ranked = row_number_global(vocab, ["_col", "_text"], "_r")
     starts = ranked.groupBy("_col").agg(F.min("_r").alias("_start"))
     codes = ranked.join(F.broadcast(starts), "_col").select("_col", "_text", (F.col("_r") - F.col("_start")).alias("_code"))
-    codes = codes.cache()
+    codes = materialize(codes, new_work_dir(best.sparkSession, "ordinal_codes"))
     out = rows
     for name in _ORDINAL_TEXT:
         column = codes.where(F.col("_col") == name).select(
             F.col("_text").alias(f"_t_{name}"), F.col("_code").alias(name)
         )
-        out = out.join(column, f"_t_{name}", "left")
+        # The calendar bounds days and weekdays; hotels and snapshots grow, so Spark chooses by their size.
+        bounded = name in ("f_checkin", "f_weekday")
+        out = out.join(F.broadcast(column) if bounded else column, f"_t_{name}", "left")
     return out.select(
         *ROW_KEY,
         "label",

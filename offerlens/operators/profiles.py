@@ -21,9 +21,15 @@ from offerlens.functions.prices import min_scaled, price_text, truncate_toward_z
 from offerlens.schema import VALID_CODES
 
 
-def key_counts(offers: DataFrame, key: str, count_nulls: bool = False) -> DataFrame:
-    """Rows per key value.  With ``count_nulls`` false, a null key counts 0."""
-    counted = F.count(F.lit(1)) if count_nulls else F.count(F.col(key))
+def key_counts(offers: DataFrame, key: str, count_nulls: bool = False, weight: str | None = None) -> DataFrame:
+    """Offers per key value.  With ``count_nulls`` false, a null key counts 0.
+
+    ``weight`` names the column that says how many offers a row stands for.
+    """
+    if weight is None:
+        counted = F.count(F.lit(1)) if count_nulls else F.count(F.col(key))
+    else:
+        counted = F.sum(F.col(weight) if count_nulls else F.when(F.col(key).isNull(), 0).otherwise(F.col(weight)))
     return offers.groupBy(key).agg(counted.alias("n"))
 
 
@@ -50,8 +56,8 @@ def popular_offers(offers: DataFrame, top_hotels: DataFrame, top_dates: DataFram
     )
 
 
-def min_prices(offers: DataFrame, as_text: bool = False) -> DataFrame:
-    """Lowest discount price per hotel, check-in date and code over all snapshots.
+def price_rollup(offers: DataFrame, as_text: bool = False) -> DataFrame:
+    """n_offers and the lowest discount price per hotel, check-in date and code over all snapshots.
 
     With ``as_text`` the lowest price is the one whose text sorts first
     ('1000' before '950'), the comparison a text-typed table makes.
@@ -62,7 +68,12 @@ def min_prices(offers: DataFrame, as_text: bool = False) -> DataFrame:
         lowest = F.min_by(price, price_text(price))
     else:
         lowest = F.min(price)
-    return offers.groupBy(*keys).agg(lowest.alias("min_price"))
+    return offers.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_offers"), lowest.alias("min_price"))
+
+
+def min_prices(offers: DataFrame, as_text: bool = False) -> DataFrame:
+    """Lowest discount price per hotel, check-in date and code, as :func:`price_rollup` takes it."""
+    return price_rollup(offers, as_text).drop("n_offers")
 
 
 def date_code_grid(top_dates: DataFrame, offers: DataFrame, codes=VALID_CODES) -> DataFrame:

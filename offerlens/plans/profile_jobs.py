@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from offerlens.operators import profiles as ops
 from offerlens.operators.ranking import row_number_global
 from offerlens.schema import VALID_CODES
-from offerlens.session import new_work_dir
+from offerlens.session import materialize, new_work_dir
 from offerlens.sources.files import write_csv
 from offerlens.sources.tables import read_offers
 
@@ -44,17 +44,20 @@ def top_checkin_dates(spark: SparkSession, data_dir: str, k: int = K_DATES) -> D
     return ops.top_k(checkin_date_counts(spark, data_dir), "checkin_date", k)
 
 
-def _popular(offers: DataFrame, k_hotels: int | None, k_dates: int) -> DataFrame:
+def _popular(offers: DataFrame, k_hotels: int | None, k_dates: int, weight: str | None = None) -> DataFrame:
+    dates = _top_dates(offers, k_dates, weight)
     if k_hotels is None:
-        dates = ops.top_k(ops.key_counts(offers, "checkin_date", count_nulls=True), "checkin_date", k_dates)
         return offers.where(F.col("hotel_name").isNotNull()).join(
             F.broadcast(dates.select("checkin_date")), "checkin_date", "left_semi"
         )
-    hotels = ops.top_k(ops.key_counts(offers, "hotel_name"), "hotel_name", k_hotels)
-    dates = ops.top_k(ops.key_counts(offers, "checkin_date", count_nulls=True), "checkin_date", k_dates)
+    hotels = ops.top_k(ops.key_counts(offers, "hotel_name", weight=weight), "hotel_name", k_hotels)
     return ops.popular_offers(offers, hotels, dates)
 
 
+def _top_dates(offers: DataFrame, k: int, weight: str | None = None) -> DataFrame:
+    return ops.top_k(ops.key_counts(offers, "checkin_date", count_nulls=True, weight=weight), "checkin_date", k)
+
+
 def popular_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer rows of a top-150 hotel on a top-40 check-in date."""
     return _popular(read_offers(spark, data_dir), K_HOTELS, K_DATES)
@@ -73,8 +76,7 @@ def popular_min_prices_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_code_grid(spark: SparkSession, data_dir: str, k_dates: int = K_DATES) -> DataFrame:
     """Every (top date, valid code present) pair with its key text."""
     offers = read_offers(spark, data_dir, ["checkin_date", "discount_code"])
-    dates = ops.top_k(ops.key_counts(offers, "checkin_date", count_nulls=True), "checkin_date", k_dates)
-    return ops.date_code_grid(dates, offers)
+    return ops.date_code_grid(_top_dates(offers, k_dates), offers)
 
 
 def cells_for(
@@ -82,14 +84,14 @@ def cells_for(
 ) -> DataFrame:
     """Price cells (hotel, date_code, whole-number price) from raw offers.
 
-    ``k_hotels=None`` keeps every hotel.  Codes outside ``codes`` are
-    filtered before the minimum; the grid join would drop them anyway.
+    ``k_hotels=None`` keeps every hotel.  The offers are read once, for a table
+    of counts and lowest prices per hotel, date and code.  The popular hotels
+    and dates, the codes that occur and the cells all come from that table.
     """
-    popular = _popular(offers, k_hotels, k_dates)
-    dates = ops.top_k(ops.key_counts(offers, "checkin_date", count_nulls=True), "checkin_date", k_dates)
-    grid = ops.date_code_grid(dates, offers, codes)
-    mins = ops.min_prices(popular.where(F.col("discount_code").isin(*codes)), as_text=as_text)
-    return ops.price_cells(mins, grid)
+    rollup = materialize(ops.price_rollup(offers, as_text), new_work_dir(offers.sparkSession, "price_rollup"))
+    popular = _popular(rollup, k_hotels, k_dates, weight="n_offers")
+    grid = ops.date_code_grid(_top_dates(rollup, k_dates, weight="n_offers"), rollup, codes)
+    return ops.price_cells(popular, grid)
 
 
 def price_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ class PriceMatrix:
 
 def build_matrix(cells: DataFrame) -> PriceMatrix:
     """Scale cells and lay them out as a hotel x key matrix, -1 for gaps."""
-    cells = cells.cache()
+    cells = materialize(cells, new_work_dir(cells.sparkSession, "price_cells"))
     keys = ops.profile_keys(cells)
     wide = ops.wide_matrix(_scaled(cells), keys)
     return PriceMatrix(keys, wide, ops.long_matrix(wide, keys))

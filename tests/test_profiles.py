@@ -88,6 +88,17 @@ def test_popular_offers_use_broadcast_semi_joins(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_price_cells_read_the_offers_once(spark, sf001, monkeypatch):
+    written = []
+    real = profile_jobs.materialize
+    monkeypatch.setattr(profile_jobs, "materialize", lambda df, path: written.append(df) or real(df, path))
+    cells = profile_jobs.price_cells(spark, sf001)
+    (rollup,) = written
+    plan = rollup._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    assert not any("offer_snapshots" in f for f in cells.inputFiles())
+
+
 def test_wide_matrix_layout(spark, sf001):
     wide = profile_jobs.price_matrix_wide(spark, sf001)
     cols = wide.columns
