@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.operators import hotels
 from offerlens.operators import offers as ops
 from offerlens.schema import BEST_OFFER_SCHEMA, OFFER_SCHEMA
-from offerlens.session import new_work_dir
+from offerlens.session import materialize, new_work_dir
 from offerlens.sources.files import read_csv, write_csv, write_parquet
 from offerlens.sources.tables import read_offers
 
@@ -53,6 +54,15 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.price_changes(read_offers(spark, data_dir))
 
 
+def hotel_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per hotel; also writes the table from each spelling to its clean name."""
+    folder = new_work_dir(spark, "hotel_directory")
+    offers = read_offers(spark, data_dir, ["hotel_name", "hotel_stars", "snapshot_date"])
+    counts = materialize(hotels.spelling_counts(offers), f"{folder}/counts")
+    write_parquet(counts.select("hotel_name", "clean_name").distinct(), f"{folder}/spellings")
+    return hotels.hotel_directory(counts)
+
+
 def best_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each code gives the largest discount, with its share."""
     return ops.code_share(best_offer_table(spark, data_dir), [])
