@@ -95,25 +95,45 @@ def _runs(words: np.ndarray, n: int) -> np.ndarray:
     return total
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """For each text its sorted distinct runs of SHINGLE words, as hashes; fewer words are one run.
+def rolling_hashes(words: np.ndarray, n: int, backwards: bool = False) -> np.ndarray:
+    """One hash for each run of ``n`` words, at the same cost for any ``n``; ``backwards`` gives a second, independent one."""
+    base, inverse = (_INVERSE, _BASE) if backwards else (_BASE, _INVERSE)
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers(base, len(words)), out=sums[1:])
+    return _mix((sums[n:] - sums[:-n]) * _powers(inverse, len(words))[: len(words) - n + 1])
 
-    Words are what ASCII white space separates, with A-Z in lower case.
-    """
+
+def _word_chunks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`word_hashes` of some texts of ``column`` at a time."""
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64 if pa.types.is_large_string(column.type) else np.int32)
     offsets = offsets[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CHUNK_BYTES, "right")) - 1)
-        words, ends = word_hashes(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield word_hashes(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        first = last
+
+
+def word_lists(column: pa.Array) -> Iterator[np.ndarray]:
+    """For each text the hashes of its words, in order."""
+    for words, ends in _word_chunks(column):
+        for a, b in zip(ends[:-1], ends[1:]):
+            yield words[a:b]
+
+
+def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
+    """For each text its sorted distinct runs of SHINGLE words, as hashes; fewer words are one run.
+
+    Words are what ASCII white space separates, with A-Z in lower case.
+    """
+    for words, ends in _word_chunks(column):
         runs = _runs(words, SHINGLE) if len(words) >= SHINGLE else words[:0]
         for a, b in zip(ends[:-1], ends[1:]):
             if b - a >= SHINGLE:
                 yield _distinct(runs[a : b - SHINGLE + 1])
             else:
                 yield _runs(words[a:b], b - a) if b > a else words[:0]
-        first = last
 
 
 def minima(sets: list[np.ndarray], count: int) -> np.ndarray:

@@ -5,6 +5,9 @@ Paragraphs (lines of at least ``MIN_WORDS`` words) are banded by MinHash.
 practically all closer ones.  Colliding paragraphs are verified by the exact
 Jaccard similarity of their word runs.  Connected components of the verified
 pairs say which paragraphs go: all but the first one of each.
+
+A passage can also be part of longer lines, or be wrapped into short ones.  So
+every run of ``RUN`` words or more that occurred before is taken out as well.
 """
 
 from __future__ import annotations
@@ -14,8 +17,9 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.line_dedup import without_lines
 from offerlens.llm.near_dup import NearDuplicates
+from offerlens.llm.shared_runs import RUN, candidate_runs, without_runs
 from offerlens.llm.text import NO_ID, SPACES, keyed_documents
-from offerlens.session import materialize, new_work_dir
+from offerlens.session import drop_work_dir, materialize, new_work_dir, release_shuffles
 from offerlens.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -58,35 +62,67 @@ def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return lines.where(long_enough).select(paragraph_id(F.col("owner"), F.col("text_hash"), F.col("pos")).alias("id"), "text")
 
 
+def repeated_runs(rows: DataFrame, folder: str) -> DataFrame:
+    """owner, hash_bits, word, first and removed of every run of words in ``rows`` that occurs twice or more.
+
+    ``first`` is the owner of the first copy, which stays whole: what overlaps
+    it in the same text is not removed.
+    """
+    run_id = paragraph_id(F.col("owner"), F.col("hash_bits"), F.col("word"))
+    runs = candidate_runs(rows, folder)
+    firsts = runs.groupBy("h1", "h2").agg(F.min(run_id).alias("first_id"), F.max(run_id).alias("last_id"))
+    firsts = materialize(firsts.where(F.col("last_id") - F.col("first_id") >= RUN).drop("last_id"), f"{folder}/first-runs")
+    release_shuffles(rows.sparkSession)
+    return runs.join(firsts, ["h1", "h2"]).select(
+        "owner", "hash_bits", "word", owner_of(F.col("first_id")).alias("first"), (run_id - F.col("first_id") >= RUN).alias("removed")
+    )
+
+
 def dedup_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): what it shares with other rows, and its text without repeats.
 
-    Returns doc_id, n_lines, n_shared (paragraphs with a near copy anywhere),
-    n_removed (those that are not the first of their group), shared_from (the
-    sorted doc_ids that hold the first copies, which may be its own) and text.
-    The first copy is the one in the smallest doc_id, then the highest line.
-    Null or empty text is one empty line and shares nothing.
+    Returns doc_id, n_lines, n_shared (lines with a near copy anywhere, or with
+    words of a repeated run), n_removed (those that go or lose words, as theirs
+    is not the first copy), shared_from (the sorted doc_ids that hold the first
+    copies, which may be its own) and text.  The first copy is the one in the
+    smallest doc_id, then the highest line.  Null or empty text is one empty
+    line and shares nothing.
     """
-    folder = new_work_dir(docs.sparkSession, "paragraphs")
+    spark = docs.sparkSession
+    folder, passing = new_work_dir(spark, "paragraphs"), new_work_dir(spark, "paragraph-texts")
     # Written once: candidate search and verification read the paragraphs several times, and cutting texts is slow.
-    items = materialize(paragraphs(docs, min_words), f"{folder}/items")
+    items = materialize(paragraphs(docs, min_words), f"{passing}/items")
     found = NearDuplicates(items, similarity, BANDS, ROWS)
     groups = materialize(found.groups().select("id", "component"), f"{folder}/groups")
+    for used in (found.folder, passing):
+        drop_work_dir(spark, used)
     shared = materialize(groups.groupBy("component").agg(F.count_distinct("id").alias("copies")).where("copies > 1"), f"{folder}/shared")
     members = groups.join(shared, "component").select(
         *place_of(F.col("id")), owner_of(F.col("component")).alias("first"), (F.col("id") != F.col("component")).alias("removed")
     )
-    by_row = members.groupBy("owner", "hash_bits").agg(
-        F.size(F.collect_set("pos")).alias("n_shared"),
+    rows = keyed_documents(docs).withColumn("hash_bits", F.pmod("text_hash", F.lit(_HASHES)))
+    passing = new_work_dir(spark, "runs")
+    runs = repeated_runs(rows.select("owner", "hash_bits", "text"), passing)
+    by_row = members.unionByName(runs, allowMissingColumns=True).groupBy("owner", "hash_bits").agg(
+        F.collect_set("pos").alias("lines"),
         F.collect_set(F.when(F.col("removed"), F.col("pos"))).alias("gone"),
+        F.collect_set("word").alias("runs"),
+        F.collect_set(F.when(F.col("removed"), F.col("word"))).alias("cut"),
         F.array_sort(F.collect_set(F.when(F.col("first") != NO_ID, F.col("first")))).alias("shared_from"),
     )
-    rows = keyed_documents(docs).withColumn("hash_bits", F.pmod("text_hash", F.lit(_HASHES)))
-    joined = rows.join(by_row, ["owner", "hash_bits"], "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
+    by_row = materialize(by_row, f"{folder}/by-row")
+    drop_work_dir(spark, passing)
+    none = F.array().cast("array<int>")
+    joined = rows.join(by_row, ["owner", "hash_bits"], "left").withColumns({c: F.coalesce(c, none) for c in ("lines", "gone", "runs", "cut")})
+    has_runs = F.size("runs") > 0
+    # Only texts with repeated runs go to Python.
+    joined = joined.withColumn("rest", without_runs(F.when(has_runs, F.col("text")), "lines", "gone", "runs", "cut"))
     return joined.withColumn("kept", without_lines(F.col("text"), F.col("gone"))).select(
-        "doc_id", "kept.n_lines", F.coalesce("n_shared", F.lit(0)).cast("long").alias("n_shared"),
-        F.size("gone").cast("long").alias("n_removed"),
-        F.coalesce("shared_from", F.array().cast("array<long>")).alias("shared_from"), "kept.text",
+        "doc_id", "kept.n_lines",
+        F.when(has_runs, F.col("rest.n_shared")).otherwise(F.size("lines").cast("long")).alias("n_shared"),
+        F.when(has_runs, F.col("rest.n_removed")).otherwise(F.size("gone").cast("long")).alias("n_removed"),
+        F.coalesce("shared_from", F.array().cast("array<long>")).alias("shared_from"),
+        F.when(has_runs, F.col("rest.text")).otherwise(F.col("kept.text")).alias("text"),
     )
 
 

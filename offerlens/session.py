@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_made: set[str] = set()  # the folders that new_work_dir named in this process
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,7 +35,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/offerlens/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/offerlens/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(folder)
+    return folder
+
+
+def drop_work_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of :func:`new_work_dir` whose tables nothing reads any more, to free shared storage early."""
+    if folder not in _made:
+        raise ValueError(f"not a work folder of this run: {folder}")
+    _made.remove(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    release_shuffles(spark)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it keeps until the driver collects garbage."""
+    spark._jvm.System.gc()
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

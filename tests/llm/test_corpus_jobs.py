@@ -87,6 +87,21 @@ def test_paragraphs_stay_once(docs):
     assert got[0] == (1, 0, [0]) and got[1] == (1, 1, [0]) and got[3] == (0, 0, [])
 
 
+def test_passages_inside_other_lines_stay_once(spark):
+    passage = words(20, 55)
+    around = [words(21 + i, 90) for i in range(6)]
+    wrapped = "\n".join(" ".join(passage[i : i + 5]) for i in range(0, 55, 5))
+    texts = [
+        (0, " ".join(around[0] + passage + around[1])), (1, " ".join(around[2] + passage + around[3])),
+        (3, " ".join(around[4]) + "\n" + wrapped + "\nend"), (4, " ".join(around[5] + passage[:49])), (5, "ha " * 80),
+    ]
+    got = {r.doc_id: (r.n_shared, r.n_removed, r.shared_from, r.text) for r in paragraph_dedup.dedup_paragraphs(table(spark, texts)).collect()}
+    assert got[0] == (1, 0, [0], texts[0][1])
+    assert got[1] == (1, 1, [0], " ".join(around[2] + around[3]))
+    assert got[3] == (11, 11, [0], " ".join(around[4]) + "\nend")
+    assert got[4] == (0, 0, [], texts[3][1]) and got[5] == (0, 0, [], texts[4][1])
+
+
 def test_contamination_finds_every_shared_window(spark, docs):
     items = [(1, " ".join(words(1, 200)[150:160]).upper()), (2, "two, words!"), (3, None), (4, " ".join(words(3, 60)[:9] + ["end"])), (1, " ".join(words(2, 9)))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
