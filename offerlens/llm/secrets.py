@@ -4,7 +4,8 @@ Three patterns find the usual forms.  On top of them, the text is read as
 source code or configuration: every assignment gives a (name, literal) pair,
 names that stand for other names are followed to their literals, and a
 literal is scored by how sensitive the names are that receive it and by how
-random it looks.  So ``k = "9f..."`` is found when ``api_password = k``.
+random it looks.  Names such as ``key`` or ``salt`` also receive plain words, so
+they count in full only for literals that no word or name looks like.  So ``k = "9f..."`` is found when ``api_password = k``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
 MIN_SCORE = 0.6
 MIN_LITERAL = 8
+MIN_CHANGES = 0.25
 
 #: How much a word in a target's name says about what it receives.
 SENSITIVE = {
@@ -41,6 +43,8 @@ _PAIR = re.compile(
 )
 _NAME = re.compile(r"[A-Za-z_$][\w.$-]*", re.ASCII)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_KINDS_RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+_UNBROKEN = re.compile(r"[A-Za-z0-9]+")
 _HINTS = tuple(SENSITIVE)
 
 Span = tuple[str, int, int]
@@ -69,6 +73,17 @@ def randomness(literal: str) -> float:
     return min(1.0, entropy / math.log2(min(n, 62)))
 
 
+def is_scrambled(literal: str) -> bool:
+    """Whether small letters, capitals and digits alternate more often than in words, camel case, versions and dates."""
+    changes = len(_KINDS_RUN.findall(literal)) - len(_UNBROKEN.findall(literal))
+    return changes >= MIN_CHANGES * len(literal)
+
+
+def literal_score(weight: float, literal: str) -> float:
+    """How likely ``literal`` is a credential, given the weight of the most sensitive name that receives it."""
+    return (1.0 if weight and is_scrambled(literal) else weight) * randomness(literal)
+
+
 def literal_spans(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly or through other names."""
     literals: dict[str, list[tuple[int, int]]] = {}
@@ -95,7 +110,7 @@ def literal_spans(text: str) -> list[Span]:
         ("literal", a, b)
         for name, spans in literals.items()
         for a, b in spans
-        if weight[name] and " " not in text[a:b] and weight[name] * randomness(text[a:b]) >= MIN_SCORE
+        if weight[name] and " " not in text[a:b] and literal_score(weight[name], text[a:b]) >= MIN_SCORE
     ]
 
 

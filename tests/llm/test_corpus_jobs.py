@@ -162,6 +162,19 @@ def test_secrets_follow_names():
     assert secrets.find_secrets("password=" + "a.-" * 50_000)[0][0] == "assign"
 
 
+@pytest.mark.parametrize("word", secrets.SENSITIVE)
+def test_every_sensitive_name_reports_a_random_literal(word):
+    literal = "q7RmZ2xVb9KqLw4T"  # made up for the test
+    for name in (word, f"my_{word}"):
+        text = f'{name} = "{literal}"'
+        assert any(a <= text.index(literal) and b >= text.index(literal) + len(literal) for _, a, b in secrets.find_secrets(text))
+
+
+def test_keys_that_are_plain_names_are_no_secrets():
+    for literal in ("customer_id", "primaryKeyColumn2", "2024-01-01T00:00", "aes-128-cbc"):
+        assert secrets.find_secrets(f'key = "{literal}"') == []
+
+
 def test_toxicity_learns_marked_words(spark):
     rows = [(i, " ".join(words(i, 60)) + (" rotten zebra " if i % 3 == 0 else " ") + " ".join(words(-i, 30))) for i in range(300)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(None, 1), (5, None)], "doc_id long, toxic int")
