@@ -4,8 +4,10 @@ Rules block or allow a host with its subdomains, or a part of their paths.
 Pages without a rule are judged by host: trust starts at the hosts of allowed
 pages and follows links, distrust starts at the hosts of blocked pages and
 follows links backwards, to those who link to them.  Both are personalised
-PageRanks, counted in pages.  Where a host's links are unknown, its tie to
-its parent domain still connects it with its siblings.
+PageRanks.  What reaches a host is compared with what would reach it if every
+page were such a start, so neither a host's size nor the distance over which
+trust fades matters.  Where a host's links are unknown, its tie to its parent
+domain still connects it with its siblings.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ DAMPING = 0.85
 ITERATIONS = 12
 THRESHOLD = 0.5
 _DOMAIN_TIE = 0.1  # weight of the tie to the parent domain, against one for a link
+_OWN_TIE = 1.0  # weight of a host's tie to itself; without it, a host with no links would pass everything on to its domain
 
 
 def rule_table(spark: SparkSession, rules) -> DataFrame:
@@ -64,7 +67,7 @@ def host_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """src, dst, weight: links between hosts in ``pages`` (host, html), and ties to parent domains."""
+    """src, dst, weight: links between hosts in ``pages`` (host, html), and ties to parent domains and to itself."""
     targets = F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:https?:)?//[^/?#"'\s>]+)"""), F.lit(1))
     links = pages.where("host != ''").select(F.col("host").alias("src"), F.explode(targets).alias("url"))
     links = links.select("src", ascii_lower(F.regexp_extract("url", "//(.*)$", 1)).alias("dst")).where("dst != '' and src != dst")
@@ -72,26 +75,30 @@ def host_links(pages: DataFrame) -> DataFrame:
     hosts = pages.where("host != ''").select("host").distinct().select(F.explode(suffixes(F.col("host"))).alias("src")).distinct()
     tie = hosts.select("src", F.regexp_extract("src", r"^[^.]*\.(.+\..+)$", 1).alias("dst")).where("dst != ''")
     both = tie.unionByName(tie.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return links.unionByName(both.withColumn("weight", F.lit(_DOMAIN_TIE))).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    ties = both.withColumn("weight", F.lit(_DOMAIN_TIE)).unionByName(hosts.select("src", F.col("src").alias("dst"), F.lit(_OWN_TIE).alias("weight")))
+    return links.unionByName(ties).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS) -> DataFrame:
-    """Personalised PageRank of several kinds of seeds at once: kind, host, amount.
+    """Personalised PageRank of several kinds of seeds at once: kind, host, amount, most.
 
-    ``seeds`` has kind, host, amount; ``links`` has kind, src, dst, weight.
-    Amounts are kept in the seeds' unit.  What reaches a host without links
-    stays there.  Each step is written to the shared work folder.
+    ``seeds`` has kind, host, amount and most, the amount if every page were a
+    seed; ``links`` has kind, src, dst, weight.  Both amounts spread alike and
+    are kept in the seeds' unit.  What reaches a host without links stays
+    there.  Each step is written to the shared work folder.
     """
     folder = new_work_dir(links.sparkSession, "host-spread")
     out = links.groupBy("kind", "src").agg(F.sum("weight").alias("all"))
     shares = materialize(links.join(out, ["kind", "src"]).select("kind", "src", "dst", (F.col("weight") / F.col("all")).alias("share")), f"{folder}/shares")
-    start = materialize(seeds.select("kind", "host", (F.col("amount") * (1 - damping)).alias("amount")), f"{folder}/seeds")
-    now = seeds.select("kind", "host", "amount")
+    amounts = ("amount", "most")
+    now = materialize(seeds.select("kind", "host", *amounts), f"{folder}/seeds")
+    start = now.select("kind", "host", *[(F.col(c) * (1 - damping)).alias(c) for c in amounts])
     for step in range(iterations):
+        share = F.coalesce("share", F.lit(1.0)) * damping
         moved = now.join(shares.withColumnRenamed("src", "host"), ["kind", "host"], "left").select(
-            "kind", F.coalesce("dst", "host").alias("host"), (F.col("amount") * F.coalesce("share", F.lit(1.0)) * damping).alias("amount")
+            "kind", F.coalesce("dst", "host").alias("host"), *[(F.col(c) * share).alias(c) for c in amounts]
         )
-        now = materialize(moved.unionByName(start).groupBy("kind", "host").agg(F.sum("amount").alias("amount")), f"{folder}/{step}")
+        now = materialize(moved.unionByName(start).groupBy("kind", "host").agg(*[F.sum(c).alias(c) for c in amounts]), f"{folder}/{step}")
     return now
 
 
@@ -101,7 +108,9 @@ def judge_pages(pages: DataFrame, rules: DataFrame, threshold: float = THRESHOLD
     ``rules`` has rule_host, rule_path and verdict (block or allow).  A rule
     fits a host and its subdomains where the path starts with the rule's; the
     longest rule wins.  Without a rule, a page is blocked if its host's
-    distrust exceeds its trust by more than ``threshold`` of the host's pages.
+    ``distrust`` is over ``threshold``: the share of blocked pages in all that
+    reaches the host backwards, less the share of allowed ones in all that
+    reaches it forwards.
     A null url, or one without ``://``, has no host and is allowed.
     """
     folder = new_work_dir(pages.sparkSession, "url-filter")
@@ -110,14 +119,17 @@ def judge_pages(pages: DataFrame, rules: DataFrame, threshold: float = THRESHOLD
     ruled = materialize(counts.join(host_rules(counts, rules), "host", "left"), f"{folder}/hosts")
     matched = at(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])), F.lit(0))
     judged = named.join(ruled.select("host", "rules"), "host").withColumn("match", matched).drop("rules")
-    seeds = judged.where("match is not null").groupBy(F.col("match.verdict").alias("kind"), "host").agg(F.count("*").cast("double").alias("amount"))
+    kinds = F.explode(F.array(F.lit("allow"), F.lit("block"))).alias("kind")
+    seeds = judged.where("host != ''").select("host", "match.verdict", kinds).groupBy("kind", "host").agg(
+        F.count_if(F.col("verdict") == F.col("kind")).cast("double").alias("amount"), F.count("*").cast("double").alias("most")
+    )
     links = host_links(pages.select(host_of(F.col("url")).alias("host"), "html"))
     back = links.select(F.lit("block").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     amounts = spread(seeds, links.withColumn("kind", F.lit("allow")).unionByName(back))
-    signed = F.when(F.col("kind") == "block", F.col("amount")).otherwise(-F.col("amount"))
-    balance = amounts.groupBy("host").agg(F.sum(signed).alias("balance"))
+    share = F.col("amount") / F.col("most")
+    distrust = amounts.groupBy("host").agg(F.sum(F.when(F.col("kind") == "block", share).otherwise(-share)).alias("distrust"))
     hosts = materialize(
-        ruled.join(balance, "host", "left").select("host", "rules", (F.coalesce("balance", F.lit(0.0)) / F.col("pages")).alias("distrust")),
+        ruled.join(distrust, "host", "left").select("host", "rules", F.coalesce("distrust", F.lit(0.0)).alias("distrust")),
         f"{folder}/judged-hosts",
     )
     final = named.join(hosts, "host").withColumn("match", matched)

@@ -197,6 +197,15 @@ def test_url_rules_and_host_trust(spark):
     assert {got[10 + i].verdict for i in range(3)} == {"block"}  # links to blocked pages
 
 
+def test_hosts_with_mostly_blocked_pages_are_blocked(spark):
+    urls = ["bets.site.test/de/1", "bets.site.test/de/2", "bets.site.test/en", "news.site.test/de/1"] + [f"news.site.test/en/{i}" for i in range(3)]
+    urls += [f"{host}.site.test/en/{i}" for host in "abcdefgh" for i in range(3)]
+    pages = spark.createDataFrame([(i, f"https://{url}", "") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    judged = url_filter.judge_pages(pages, url_filter.rule_table(spark, [("site.test", "/de/", "block")]))
+    got = {(r.host, r.verdict) for r in judged.where("rule is null").collect()}
+    assert got == {("bets.site.test", "block"), ("news.site.test", "allow")} | {(f"{host}.site.test", "allow") for host in "abcdefgh"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
