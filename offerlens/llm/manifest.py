@@ -2,7 +2,7 @@
 
 The documents of a language form a binary tree in order of doc_id, and the
 languages' roots form one more.  Trees are cut into aligned blocks of
-``2**LEVELS`` nodes.  A task builds a block, the blocks' tops are the leaves of the
+``2**levels`` nodes.  A task builds a block, the blocks' tops are the leaves of the
 next, much smaller tier, and the digests beside each block's way up come back down.
 
 Within a block the tree is persistent.  A leaf as a receiver has it makes a new
@@ -49,11 +49,6 @@ def _parent(left: Node, right: Node | None) -> Node:
     return Node(digest_of(left.digest, right.digest) if right else digest_of(left.digest), left, right)
 
 
-def height_of(n: int) -> int:
-    """Levels that a block of a tree with ``n`` nodes in this tier has above its leaves."""
-    return min(LEVELS, (n - 1).bit_length())
-
-
 def build(digests: list[str], height: int) -> Node:
     nodes = [Node(d) for d in digests]
     for _ in range(height):
@@ -90,30 +85,34 @@ def folded(digest: str, steps: list[str]) -> str:
     return digest
 
 
-def _blocks(nodes: DataFrame):
-    return nodes.withColumn("block", F.shiftright("pos", LEVELS)).groupBy("tree", "block")
+def _blocks(nodes: DataFrame, levels: int):
+    """``nodes`` by block, with their tree's number of blocks and the levels that a block has above its leaves."""
+    needed = F.when(F.col("n") > 1, F.length(F.bin(F.col("n") - 1))).otherwise(0)  # levels over all n nodes
+    blocks = F.shiftright(F.col("n") - 1, levels) + 1
+    placed = nodes.withColumns({"block": F.shiftright("pos", levels), "blocks": blocks, "height": F.least(needed, F.lit(levels))})
+    return placed.groupBy("tree", "block")
 
 
 def _top(rows: pd.DataFrame) -> pd.DataFrame:
-    n, pos = int(rows["n"].iloc[0]), int(rows["pos"].iloc[0])
-    top = build(rows.sort_values("pos")["digest"].tolist(), height_of(n))
-    return pd.DataFrame({"tree": rows["tree"].iloc[:1], "n": -(-n >> LEVELS), "pos": pos >> LEVELS, "digest": top.digest})
+    first = rows.iloc[0]
+    top = build(rows.sort_values("pos")["digest"].tolist(), int(first["height"]))
+    return pd.DataFrame({"tree": [first["tree"]], "n": first["blocks"], "pos": first["block"], "digest": top.digest})
 
 
 def _ways(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
-    rows, height = rows.sort_values("pos"), height_of(int(rows["n"].iloc[0]))
+    rows, height = rows.sort_values("pos"), int(rows["height"].iloc[0])
     top, rest = build(rows["digest"].tolist(), height), list(above["steps"].iloc[0])
     ways = [way_up(top, height, i) + rest for i in range(len(rows))]
     return pd.DataFrame({"tree": rows["tree"], "pos": rows["pos"], "subroot": above["subroot"].iloc[0], "root": above["root"].iloc[0], "steps": ways})
 
 
-def _ways_to_root(nodes: DataFrame, folder: str, at_top: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _ways_to_root(nodes: DataFrame, levels: int, folder: str, at_top: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """tree, pos, subroot, root and steps of every node; ``at_top`` gives them for the trees' roots."""
     if (nodes.agg(F.max("n")).first()[0] or 0) <= 1:
         return at_top(nodes)
-    tops = materialize(_blocks(nodes).applyInPandas(_top, _NODES), f"{folder}/tops")
-    above = _ways_to_root(tops, f"{folder}/up", at_top).withColumnRenamed("pos", "block")
-    ways = _blocks(nodes).cogroup(above.groupBy("tree", "block")).applyInPandas(_ways, "tree string, pos long, subroot string, root string, steps array<string>")
+    tops = materialize(_blocks(nodes, levels).applyInPandas(_top, _NODES), f"{folder}/tops")
+    above = _ways_to_root(tops, levels, f"{folder}/up", at_top).withColumnRenamed("pos", "block")
+    ways = _blocks(nodes, levels).cogroup(above.groupBy("tree", "block")).applyInPandas(_ways, "tree string, pos long, subroot string, root string, steps array<string>")
     return materialize(ways, f"{folder}/ways")
 
 
@@ -125,7 +124,7 @@ def _placed(rows: DataFrame, order) -> DataFrame:
 
 
 def _prove(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
-    rows, height = rows.sort_values("pos"), height_of(int(rows["n"].iloc[0]))
+    rows, height = rows.sort_values("pos"), int(rows["height"].iloc[0])
     top, rest, root = build(rows["leaf"].tolist(), height), list(above["steps"].iloc[0]), above["root"].iloc[0]
     upper = "".join(step[1:] for step in rest)
     proofs = [digest_of(*(step[1:] for step in way_up(top, height, i)), upper) for i in range(len(rows))]
@@ -138,7 +137,7 @@ def _prove(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def audit(docs: DataFrame, received: Column | None = None) -> DataFrame:
+def audit(docs: DataFrame, received: Column | None = None, levels: int = LEVELS) -> DataFrame:
     """Every document's leaf, its tree's and the whole table's root, and whether ``received`` leads to that root.
 
     ``received`` is the leaf digest of the row as somebody else has it, by
@@ -161,12 +160,12 @@ def audit(docs: DataFrame, received: Column | None = None) -> DataFrame:
     def over_languages(subroots: DataFrame) -> DataFrame:
         whole = _placed(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("language"), "digest"), ["language"])
         whole = materialize(whole, f"{folder}/languages")
-        ways = _ways_to_root(whole.select("tree", "n", "pos", "digest"), f"{folder}/root", lambda top: top.select(
+        ways = _ways_to_root(whole.select("tree", "n", "pos", "digest"), levels, f"{folder}/root", lambda top: top.select(
             "tree", "pos", F.col("digest").alias("subroot"), F.col("digest").alias("root"), F.array().cast("array<string>").alias("steps")))
         return whole.join(ways.drop("tree"), "pos").select(F.col("language").alias("tree"), F.lit(0).cast("long").alias("pos"), F.col("digest").alias("subroot"), "root", "steps")
 
-    tops = materialize(_blocks(leaves.withColumnRenamed("leaf", "digest")).applyInPandas(_top, _NODES), f"{folder}/tops")
-    above = _ways_to_root(tops, f"{folder}/up", over_languages).withColumnRenamed("pos", "block")
-    return _blocks(leaves).cogroup(above.groupBy("tree", "block")).applyInPandas(
+    tops = materialize(_blocks(leaves.withColumnRenamed("leaf", "digest"), levels).applyInPandas(_top, _NODES), f"{folder}/tops")
+    above = _ways_to_root(tops, levels, f"{folder}/up", over_languages).withColumnRenamed("pos", "block")
+    return _blocks(leaves, levels).cogroup(above.groupBy("tree", "block")).applyInPandas(
         _prove, "doc_id long, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
     )
