@@ -97,8 +97,3 @@ def ordinal_features(best: DataFrame) -> DataFrame:
         F.col("f_weekday").cast("double"),
     )
 
-
-def vocabulary_sizes(features: DataFrame, columns) -> dict:
-    """Distinct value counts of the given feature columns (one aggregation)."""
-    row = features.agg(*[F.countDistinct(c).alias(c) for c in columns]).first()
-    return {c: int(row[c]) for c in columns}

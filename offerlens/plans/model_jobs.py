@@ -12,12 +12,12 @@ Two classifier jobs mirror the project's steps:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import features as feat
 from offerlens.operators import naive_bayes as nb
-from offerlens.operators import sampling, trees
+from offerlens.operators import deep_trees, sampling, trees
 from offerlens.operators.metrics import class_rates, scorecard
 from offerlens.plans.evaluation_jobs import evaluate
 from offerlens.plans.offer_jobs import best_offer_table
@@ -28,7 +28,6 @@ from offerlens.sources.tables import read_offers
 
 KEY = BEST_OFFER_KEY
 SEED = 42
-DEEP_TREE_DEPTH = 30
 SHALLOW_TREE_DEPTH = 5
 SHALLOW_TREE_BINS = 32
 
@@ -179,24 +178,36 @@ def logistic_regression_predict(spark: SparkSession, data_dir: str) -> DataFrame
 # ------------------------------------------------------------------ ordinal
 
 
-def _deep_tree_bins(rows: DataFrame) -> int:
-    """Enough bins for every distinct value of every feature: exact thresholds."""
-    sizes = feat.vocabulary_sizes(rows, ORDINAL_FEATURES)
-    return max(32, max(sizes.values()) + 1)
-
-
 def _ordinal_split(rows: DataFrame, work: str) -> DataFrame:
     return materialize(sampling.split_exact(rows, KEY, 0.3, SEED), f"{work}/ordinal_split")
 
 
+def _deep_tree_scored(split: DataFrame, work: str) -> tuple[list[int], DataFrame]:
+    """The training labels, and the test rows as the tree grown on the others scores them."""
+    tree = deep_trees.fit(split.where(~F.col("is_test")), ORDINAL_FEATURES, f"{work}/tree")
+    return tree.labels, tree.apply(split.where(F.col("is_test")), [*KEY, "label"], f"{work}/tree_scores")
+
+
 def tree_deep_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entropy tree grown until pure (depth cap 30) on the ordinal training split."""
+    """Entropy tree grown until its leaves are pure on the ordinal training split; predictions for test rows."""
     work = new_work_dir(spark, "tree_deep")
-    rows = _ordinal_table(spark, data_dir, "ordinal")
-    split = _ordinal_split(rows, work)
-    model = trees.fit_tree(split.where(~F.col("is_test")), ORDINAL_FEATURES, DEEP_TREE_DEPTH, _deep_tree_bins(rows))
-    out = trees.apply_model(model, split.where(F.col("is_test")), ORDINAL_FEATURES, [*KEY, "label"])
-    return out.select(*KEY, "label", "prediction")
+    _, scored = _deep_tree_scored(_ordinal_split(_ordinal_table(spark, data_dir, "ordinal"), work), work)
+    return scored.select(*KEY, "label", "prediction")
+
+
+def tree_deep_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same tree's score of every training label for every test row."""
+    work = new_work_dir(spark, "tree_deep_scores")
+    labels, scored = _deep_tree_scored(_ordinal_split(_ordinal_table(spark, data_dir, "ordinal"), work), work)
+    codes = F.array(*[F.lit(c) for c in labels])
+    scores = scored.select(*KEY, "label", F.explode(F.arrays_zip(codes.alias("code"), F.col("shares").alias("probability"))).alias("s"))
+    return scores.select(*KEY, "label", F.col("s.code").alias("code"), F.col("s.probability").alias("probability"))
+
+
+def _by_code(labels: list[int]) -> Column:
+    """``shares`` as scores of codes 1 to the largest label, 0 for codes that no training row has."""
+    known = {c: i for i, c in enumerate(labels)}
+    return F.array(*[F.get("shares", F.lit(known[c])) if c in known else F.lit(0.0) for c in range(1, max(labels) + 1)])
 
 
 def classify_ordinal(best: DataFrame, work: str) -> DataFrame:
@@ -209,8 +220,8 @@ def classify_ordinal(best: DataFrame, work: str) -> DataFrame:
 
     gauss = nb.fit_gaussian(train, ORDINAL_FEATURES)
     gauss_scored = nb.predict(test, nb.gaussian_scores(gauss, ORDINAL_FEATURES), [*KEY, "label"])
-    tree = trees.fit_tree(train, ORDINAL_FEATURES, DEEP_TREE_DEPTH, _deep_tree_bins(rows))
-    tree_scored = trees.apply_model(tree, test, ORDINAL_FEATURES, [*KEY, "label"])
+    labels, tree_scored = _deep_tree_scored(split, work)
+    tree_scored = tree_scored.withColumn("probability", _by_code(labels)).drop("shares")
 
     scored = gauss_scored.select(F.lit("gaussian_nb").alias("model_name"), "*").unionByName(
         tree_scored.select(F.lit("entropy_tree").alias("model_name"), "*")

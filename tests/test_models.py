@@ -66,17 +66,18 @@ def test_tree_node_table_reproduces_predictions(spark, sf001):
         assert node.prediction == row.prediction
 
 
-@pytest.mark.parametrize(
-    "label_of",
-    [lambda i: 1 + (i // 13) % 4, lambda i: 1 + ((i % 7) * 3) % 4, lambda i: 4 if i in (17, 150, 151) else 1],
-)
-def test_deep_tree_fits_a_function_of_one_feature(spark, label_of):
-    rows = [(float(i), float(i % 7), float(i * 3 % 11), 0.0, 1.0, label_of(i)) for i in range(300)]
-    df = spark.createDataFrame(rows, "f_snapshot double, f_checkin double, f_day_diff double, f_hotel double, f_weekday double, label int")
-    feats = ["f_snapshot", "f_checkin", "f_day_diff", "f_hotel", "f_weekday"]
-    model = trees.fit_tree(df, feats, 30, 301)
-    out = trees.apply_model(model, df, feats, ["label"])
-    assert out.where(F.col("label") != F.col("prediction")).count() == 0
+def test_deep_tree_scores_agree_with_its_predictions(spark, sf001):
+    predicted = {tuple(r)[:3]: r for r in model_jobs.tree_deep_predict(spark, sf001).collect()}
+    scores = {}
+    for r in model_jobs.tree_deep_probabilities(spark, sf001).collect():
+        scores.setdefault(tuple(r)[:3], {})[r.code] = r.probability
+    keys = model_jobs.split_exact(spark, sf001).where("is_test").select(*model_jobs.KEY)
+    assert scores.keys() == predicted.keys() == {tuple(r) for r in keys.collect()}
+    for key, shares in scores.items():
+        assert sum(shares.values()) == pytest.approx(1)
+        assert shares[predicted[key].prediction] == max(shares.values())
+    right = sum(r.label == r.prediction for r in predicted.values())
+    assert right / len(predicted) > 0.25  # four codes
 
 
 def test_logistic_predicts_training_codes(spark, sf001):
