@@ -40,8 +40,8 @@ def hotel_hashes(names: DataFrame) -> DataFrame:
     )
 
 
-def hashed_features(best: DataFrame) -> DataFrame:
-    """Label and the five hashed-classifier features per model row."""
+def hashed_features(best: DataFrame, keep=()) -> DataFrame:
+    """Label and the five hashed-classifier features per model row, and the columns in ``keep``."""
     rows = model_rows(best)
     return rows.select(
         *ROW_KEY,
@@ -51,6 +51,7 @@ def hashed_features(best: DataFrame) -> DataFrame:
         name_hash("hotel_name").alias("hotel_hash"),
         F.col("day_diff").cast("double").alias("day_diff"),
         weekday_number("week_day").alias("weekday_num"),
+        *keep,
     )
 
 

@@ -8,6 +8,8 @@ read back.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from offerlens.operators import offers as ops
 from offerlens.schema import BEST_OFFER_SCHEMA, OFFER_SCHEMA
 from offerlens.session import materialize, new_work_dir
 from offerlens.sources.files import read_csv, write_csv, write_parquet
+from offerlens.sources.publish import publish
 from offerlens.sources.tables import read_offers
 
 
@@ -29,10 +32,10 @@ def best_offer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.best_offers(enriched_offers(spark, data_dir))
 
 
-def enrich_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched offers table to a new folder and return it."""
-    out = new_work_dir(spark, "enriched")
-    write_parquet(enriched_offers(spark, data_dir), out)
+def enrich_offers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the enriched offers table to ``path``, replacing an earlier one, or to a new folder, and return it."""
+    offers = enriched_offers(spark, data_dir)
+    out = publish(spark, partial(write_parquet, offers), path or new_work_dir(spark, "enriched"))
     return spark.read.parquet(out)
 
 

@@ -9,6 +9,7 @@ global range and lay them out as a hotel x key matrix with -1 for gaps.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from offerlens.operators import profiles as ops
 from offerlens.operators.ranking import row_number_global
 from offerlens.schema import VALID_CODES
 from offerlens.session import materialize, new_work_dir
-from offerlens.sources.files import write_csv
+from offerlens.sources.publish import publish, read_records, write_single_csv
 from offerlens.sources.tables import read_offers
 
 K_HOTELS = 150
@@ -138,17 +139,36 @@ def matrix_for(
 
 
 def write_wide_matrix(matrix: PriceMatrix, path: str) -> str:
-    """Wide CSV: hotel name first, keys in ascending text order, rows by hotel name."""
-    return write_csv(matrix.wide.orderBy("hotel_name"), path)
+    """One wide CSV file: hotel name first, keys in ascending text order, rows by hotel name.
+
+    Replaces an earlier one at ``path``.  The matrix has a row per popular hotel, so it fits a task.
+    """
+    return publish(matrix.wide.sparkSession, partial(write_single_csv, matrix.wide, "hotel_name"), path)
 
 
-def hotel_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide matrix CSV to a new folder and return the matrix in long form."""
+def hotel_price_matrix(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the wide matrix CSV to ``path`` or a new folder and return the matrix in long form."""
     matrix = matrix_for(spark, data_dir)
-    write_wide_matrix(matrix, new_work_dir(spark, "price_matrix"))
+    write_wide_matrix(matrix, path or new_work_dir(spark, "price_matrix"))
     return matrix.long
 
 
+def exported_matrix_fields(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the wide matrix CSV and read the file back, one row per field.
+
+    ``text`` holds the header's fields and the hotel names, ``number`` the scores.
+    """
+    path = write_wide_matrix(matrix_for(spark, data_dir), path or new_work_dir(spark, "price_matrix"))
+    fields = read_records(spark, path).select("line_no", F.posexplode("fields").alias("pos", "field"))
+    is_text = (F.col("line_no") == 1) | (F.col("pos") == 0)
+    return fields.select(
+        "line_no",
+        (F.col("pos") + 1).alias("field_no"),
+        F.when(is_text, F.coalesce("field", F.lit(""))).alias("text"),
+        F.when(~is_text, F.col("field")).cast("double").alias("number"),
+    )
+
+
 def hotel_price_matrix_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix whose cell minimum compares prices as text, in long form."""
     return matrix_for(spark, data_dir, as_text=True).long

@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from offerlens.functions.dates import parse_timestamp_ntz
 from offerlens.schema import CSV_HEADER, CSV_TEXT_COLUMNS
 
-# A field and the comma before it: either double-quoted (with "" for a quote
-# inside) or any run of characters other than a comma.  The possessive
+# A field and the comma before it: either double-quoted to its end (with "" for a
+# quote inside) or any run of characters other than a comma.  A field that goes on
+# after its closing quote counts as unquoted and keeps its quotes.  The possessive
 # quantifiers never step back, so the length of a field is not limited.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf',({_QUOTED}(?=,|\z)|[^,]*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE_LAYOUTS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
@@ -47,7 +49,7 @@ def split_fields(text: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+            f.rlike(rf"\A{_QUOTED}\z"),
             F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructType
 # Options that make a CSV round trip lossless: quote every text field that
 # needs it, double inner quotes, keep outer spaces, write microseconds, and
 # write an empty field only for a null string (an empty string gets quotes).
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -27,7 +27,7 @@ _CSV_OPTIONS = {
 
 # On write an empty string is quoted (""), so it stays apart from a null.
 # A file that may hold line feeds is read by one task, so its size is bounded.
-_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "maxRecordsPerFile": "1000000"}
+_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "maxRecordsPerFile": "1000000"}
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> str:
@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     df = (
         spark.read.schema(schema)
-        .options(**_CSV_OPTIONS)
+        .options(**CSV_OPTIONS)
         .option("emptyValue", _EMPTY_MARKER)
         .option("multiLine", "true")  # texts may hold line feeds
         .option("lineSep", "\n")

@@ -26,6 +26,13 @@ LINES = [
 ]
 
 
+def test_text_after_a_closing_quote_is_kept(spark):
+    lines = ['1,"Inn" North,x', '"a, b" c,2', '"x" y "z",""', 'say "hi",3', '"open,4', '"","q""q"']
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no int, line string")
+    got = [r._fields for r in csv_lines.tokenize(rows).orderBy("line_no").collect()]
+    assert got == [["1", '"Inn" North', "x"], ['"a', ' b" c', "2"], ['"x" y "z"', ""], ['say "hi"', "3"], ['"open', "4"], ["", 'q"q']]
+
+
 def _lines(spark):
     rows = [(i + 1, "feed/2015-07-17/offers_a.csv", i + 1, line) for i, line in enumerate(LINES)]
     return spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
