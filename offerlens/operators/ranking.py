@@ -94,3 +94,23 @@ def running_totals(df: DataFrame, group_cols, order_col: str, value_cols, descen
         *[(F.col(f"_local_{v}") + F.col(f"_offset_{v}")).alias(f"cum_{v}") for v in value_cols],
         *[F.col(f"total_{v}") for v in value_cols],
     )
+
+
+def previous_rows(df: DataFrame, group_cols, order_cols, value_cols, num_partitions: int | None = None) -> DataFrame:
+    """``df`` with ``prev_<v>``: each value in the row before, by ``order_cols`` within the group; null in the first.
+
+    Rows are range-partitioned and written as in :func:`running_totals`.  Only the
+    last row of each (partition, group) is carried over to the next partition.
+    """
+    order = [F.col(c) for c in order_cols]
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    ranged = df.repartitionByRange(n, *group_cols, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged, new_work_dir(df.sparkSession, "previous_rows"))
+    row = F.struct(*value_cols)
+    within = Window.partitionBy("_part", *group_cols).orderBy(*order)
+    local = ranged.withColumn("_before", F.lag(row).over(within))
+    ends = ranged.groupBy("_part", *group_cols).agg(F.max_by(row, F.struct(*order_cols)).alias("_end"))
+    carried = ends.select("_part", *group_cols, F.lag("_end").over(Window.partitionBy(*group_cols).orderBy("_part")).alias("_carried"))
+    before = F.coalesce("_before", "_carried")
+    joined = local.join(carried, ["_part", *group_cols])
+    return joined.select(*df.columns, *[before[v].alias(f"prev_{v}") for v in value_cols])

@@ -1,6 +1,7 @@
 import random
 
-from offerlens.operators.ranking import dense_codes, row_number_global, running_totals
+from offerlens.operators.ranking import dense_codes, previous_rows, row_number_global, running_totals
+from offerlens.operators.sampling import lowest
 
 
 def test_row_number_global_matches_sorted_order(spark):
@@ -29,3 +30,17 @@ def test_running_totals_match_brute_force(spark):
             ca += r[2]
             cb += r[3]
             assert got[(g, r[1])] == (ca, cb, ta, tb)
+
+
+def test_previous_rows_cross_partitions(spark):
+    rows = [("x", i, i * i) for i in range(100)] + [("y", 1, None), ("y", 2, 7), ("z", 5, 5)]
+    got = {(r.g, r.s): r.prev_v for r in previous_rows(spark.createDataFrame(rows, "g string, s int, v int"), ["g"], ["s"], ["v"], 9).collect()}
+    assert got == {(g, s): rows[i - 1][2] if i and rows[i - 1][0] == g else None for i, (g, s, _) in enumerate(rows)}
+
+
+def test_lowest_divides_crowded_pieces(spark):
+    rng = random.Random(8)
+    draws = [(rng.choice([rng.random(), 0.25 + rng.random() / 1e4, 0.5]), f"k{i:04d}") for i in range(900)]
+    table = spark.createDataFrame(draws, "_draw double, _key string").cache()
+    for count in (1, 300, 650, 900):
+        assert tuple(lowest(table, count, pieces=8, few=5)) == sorted(draws)[count - 1]
