@@ -7,9 +7,10 @@ bits, corrected for chance.  Pairs that pass are confirmed on the full sets.
 
 Equal sets collapse first, so thousands of copies cost as much as one.  Within
 a band's bucket every member is compared with the most central one only, never
-all with all.  Once those links have merged the bucket's members into components,
-members outside the bucket's largest component are compared with the rest, so
-no link between two components is missed.
+all with all.  Some buckets still hold several components then, mostly because very
+many texts share a passage.  Their texts meet again on their rarest runs: of two sets
+that share 75% of their union, each has a common run among its rarest quarter, where
+a widespread passage is not.  So no link between two components is missed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm.components import connected_components
+from offerlens.llm.components import connected_components, merged_components
 from offerlens.llm.text import SPACES
 from offerlens.session import materialize, new_work_dir
 from offerlens.sources.tables import read_table
@@ -217,15 +218,18 @@ def _sketcher(bands: int, rows: int):
 
 
 def _fine_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """node and the packed bits of FINE_HASHES minima of every text with words."""
+    """node, the packed bits of FINE_HASHES minima and the whole set, of every text with words."""
     for batch in batches:
         for start in range(0, len(batch), 1024):
             part = batch.slice(start, 1024)
             sets = list(shingle_sets(part.column("text")))
             full = [i for i, s in enumerate(sets) if len(s)]
             if full:
-                bits = packed_bits(minima([sets[i] for i in full], FINE_HASHES))
-                yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(full)), _lists(bits)], ["node", "fine"])
+                sets = [sets[i] for i in full]
+                ends = pa.array(np.cumsum([0, *(len(s) for s in sets)]), pa.int32())
+                runs = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))
+                bits = _lists(packed_bits(minima(sets, FINE_HASHES)))
+                yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(full)), bits, runs], ["node", "fine", "runs"])
 
 
 def differing(a: str, b: str) -> Column:
@@ -293,33 +297,34 @@ class NearDuplicates:
         )
         first = self._keep(self.confirmed(self._keep(near, "star-pairs")), "star-links")
         groups = connected_components(first)
-        # Buckets of three or more that still hold several components.
-        members = keyed.where("members > 2").join(groups, "node", "left").select(
-            "key", "node", "center", F.coalesce("component", "node").alias("component")
-        )
+        # Texts of buckets of three or more that still hold several components.
+        members = keyed.where("members > 2").join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
         members = self._keep(members, "members")
-        sizes = members.groupBy("key", "component").count()
-        largest = sizes.groupBy("key").agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components")
-        )
-        open_members = self._keep(members.join(self._keep(largest.where("components > 1"), "open-buckets"), "key"), "open-members")
-        crowd = open_members.select("node").distinct().join(self.nodes, "node")
+        open_buckets = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+        crowd = members.join(self._keep(open_buckets.select("key"), "open-buckets"), "key").select("node", "component").distinct()
+        crowd = self._keep(crowd, "crowd")
         texts = self.items.where("text is not null").withColumnRenamed("id", "node").join(crowd.select("node"), "node")
-        fine = self._keep(texts.select("node", "text").mapInArrow(_fine_sketch, f"node {self.kind}, fine array<long>"), "fine-bits")
-        open_members = open_members.where("node != center").join(crowd.join(fine, "node"), "node")
-        x = open_members.where("component != largest").select(*[F.col(c).alias(f"{c}_x") for c in open_members.columns])
-        y = open_members.select(*[F.col(c).alias(f"{c}_y") for c in open_members.columns])
-        across = x.join(
-            y,
-            (F.col("key_x") == F.col("key_y")) & (F.col("component_x") != F.col("component_y"))
-            & (differing("bits_x", "bits_y") <= self.cut)
-            & (differing("fine_x", "fine_y") <= most_differing(FINE_HASHES, self.percent / 100))
-            & (F.get(F.array_intersect("keys_x", "keys_y"), F.lit(0)) == F.col("key_x")),  # only in the first bucket they share
+        fine = texts.select("node", "text").mapInArrow(_fine_sketch, f"node {self.kind}, fine array<long>, runs array<long>")
+        fine = self._keep(fine.join(crowd, "node"), "fine-bits")
+        runs = fine.select("node", "component", F.explode("runs").alias("run"))
+        spread = runs.groupBy("run").agg(F.count("*").alias("texts"), (F.min("component") != F.max("component")).alias("mixed"))
+        spread = self._keep(spread.where("texts > 1"), "repeated-runs")
+        placed = runs.join(spread, "run", "left").groupBy("node", "component").agg(
+            F.sort_array(F.collect_list(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "run", F.coalesce("mixed", F.lit(False)).alias("mixed")))).alias("runs")
         )
+        # Sets that miss all of each other's first runs have too few left to share.
+        first = F.slice("runs", F.lit(1), F.size("runs") - F.ceil(F.size("runs") * self.percent / 100).cast("int") + 1)
+        rows = self._keep(placed.select("node", "component", F.explode(F.filter(first, lambda r: r["mixed"])["run"]).alias("run")), "rare-runs")
+        x, y = (rows.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component")]) for side in "xy")
+        meeting = x.join(y, "run").where("component_x < component_y")
         low, high = F.least("node_x", "node_y"), F.greatest("node_x", "node_y")
-        pairs = self._keep(across.select(low.alias("a"), high.alias("b")).distinct(), "cross-pairs")
-        more = self._keep(self.confirmed(pairs), "cross-links")
-        return groups if more.isEmpty() else connected_components(first.unionByName(more))
+        meeting = self._keep(meeting.select(low.alias("a"), high.alias("b")).distinct(), "fine-pairs")
+        sketches = fine.select("node", "fine")
+        near = meeting.join(sketches.toDF("a", "fine_a"), "a").join(sketches.toDF("b", "fine_b"), "b").where(
+            differing("fine_a", "fine_b") <= most_differing(FINE_HASHES, self.percent / 100)
+        )
+        more = self._keep(self.confirmed(self._keep(near.select("a", "b"), "cross-pairs")), "cross-links")
+        return groups if more.isEmpty() else merged_components(groups, more)
 
     def groups(self) -> DataFrame:
         """id, n_shingles, component (the smallest id of the group) of every item with words."""

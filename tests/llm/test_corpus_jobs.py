@@ -81,6 +81,18 @@ def test_near_copies_around_one_text_are_one_group(spark):
     assert [tuple(r) for r in groups.groupBy("component_id").count().collect()] == [(0, 41)]
 
 
+def test_texts_that_share_a_passage_lose_no_link(spark):
+    """Many texts are half alike, so they fill the same buckets; some also have a near copy."""
+    passage, texts = words(50, 40), []
+    for i in range(240):
+        own = words(1000 + i, 22)
+        texts.append((i, " ".join(passage + own)))
+        if i % 12 == 0:
+            texts.append((1000 + i, " ".join(passage + own[:-1] + ["end"])))
+    got = {r.doc_id: r.component_id for r in near_dup.near_duplicate_documents(table(spark, texts)).collect()}
+    assert got == {i: i % 1000 for i, _ in texts}
+
+
 def test_paragraphs_stay_once(docs):
     got = {r.doc_id: (r.n_shared, r.n_removed, r.shared_from) for r in paragraph_dedup.dedup_paragraphs(docs).collect()}
     assert got[11] == (1, 0, [11]) and got[12] == (1, 1, [11])
