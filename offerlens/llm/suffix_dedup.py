@@ -306,7 +306,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keys = stretches.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b").select("key")
     shared = materialize(stretches.join(keys, "key", "left_semi"), f"{folder}/shared")
     contents = materialize(shared.groupBy("key", "content").agg(F.min("place").alias("first"), F.max("place").alias("last")), f"{folder}/contents")
-    contents = contents.join(contents.groupBy("key").agg(F.count("*").alias("contents")), "key")
+    # Written, so that Spark can split the join over a key that very many texts share.
+    crowds = materialize(contents.groupBy("key").agg(F.count("*").alias("contents")), f"{folder}/crowds")
+    contents = contents.join(crowds, "key")
     placed = materialize(shared.join(contents, ["key", "content"]).withColumn("copied", F.expr("first != last")), f"{folder}/placed")
     copied = placed.where("copied").select("h1", "h2", F.col("start").alias("low"), (F.col("start") + F.col("size") + (LENGTH - 1)).alias("high"))
 
