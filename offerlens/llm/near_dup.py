@@ -314,9 +314,12 @@ class NearDuplicates:
         )
         # Sets that miss all of each other's first runs have too few left to share.
         first = F.slice("runs", F.lit(1), F.size("runs") - F.ceil(F.size("runs") * self.percent / 100).cast("int") + 1)
-        rows = self._keep(placed.select("node", "component", F.explode(F.filter(first, lambda r: r["mixed"])["run"]).alias("run")), "rare-runs")
-        x, y = (rows.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component")]) for side in "xy")
-        meeting = x.join(y, "run").where("component_x < component_y")
+        rows = placed.select("node", "component", F.size("runs").alias("size"), F.posexplode(first).alias("pos", "first")).where("first.mixed")
+        rows = self._keep(rows.select("node", "component", (F.col("size") - F.col("pos")).alias("left"), "size", "first.run"), "rare-runs")
+        x, y = (rows.select("run", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "left", "size")]) for side in "xy")
+        # What two sets share comes after their first common run, so enough must be left there.
+        enough = (100 + self.percent) * F.least("left_x", "left_y") >= self.percent * (F.col("size_x") + F.col("size_y"))
+        meeting = x.join(y, (x["run"] == y["run"]) & (F.col("component_x") < F.col("component_y")) & enough)
         low, high = F.least("node_x", "node_y"), F.greatest("node_x", "node_y")
         meeting = self._keep(meeting.select(low.alias("a"), high.alias("b")).distinct(), "fine-pairs")
         sketches = fine.select("node", "fine")
