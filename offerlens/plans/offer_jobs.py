@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.operators import hotels
+from offerlens.operators import hotels, similarity
 from offerlens.operators import offers as ops
 from offerlens.schema import BEST_OFFER_SCHEMA, OFFER_SCHEMA
 from offerlens.session import materialize, new_work_dir
@@ -66,6 +66,12 @@ def hotel_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotels.hotel_directory(counts)
 
 
+def similar_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hotel the five whose prices for the same stays are closest to its own."""
+    columns = ["hotel_name", "checkin_date", "days", "discount_code", "discount_price"]
+    return similarity.similar_hotels(read_offers(spark, data_dir, columns), new_work_dir(spark, "similar_hotels"))
+
+
 def best_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each code gives the largest discount, with its share."""
     return ops.code_share(best_offer_table(spark, data_dir), [])
