@@ -19,62 +19,75 @@ from offerlens.llm.line_dedup import without_lines
 from offerlens.llm.near_dup import NearDuplicates
 from offerlens.llm.shared_runs import RUN, candidate_runs, without_runs
 from offerlens.llm.text import NO_ID, SPACES, keyed_documents
-from offerlens.session import drop_work_dir, materialize, new_work_dir, release_shuffles
+from offerlens.session import drop_work_dir, materialize, new_work_dir
 from offerlens.sources.tables import read_table
 
 MIN_WORDS = 10
 SIMILARITY = 0.75
 BANDS = 12
 ROWS = 4
-_POSITIONS = 1 << 40
-_HASHES = 1 << 20
 
 
-def _number(n: int) -> Column:
-    return F.lit(n).cast("decimal(20,0)")
-
-
-def paragraph_id(owner: Column, text_hash: Column, pos: Column) -> Column:
-    """One number that sorts by document, then position; 20 bits of the text's hash tell repeated doc_ids apart."""
-    row = owner.cast("decimal(19,0)") * F.lit(_HASHES).cast("decimal(7,0)") + F.pmod(text_hash, F.lit(_HASHES)).cast("decimal(7,0)")
-    return (row.cast("decimal(25,0)") * F.lit(_POSITIONS).cast("decimal(13,0)") + pos.cast("decimal(12,0)")).cast("decimal(38,0)")
-
-
-def place_of(paragraph: Column) -> list[Column]:
-    """owner, hash_bits and pos that :func:`paragraph_id` was made of."""
-    in_row = F.pmod(paragraph, _number(_POSITIONS * _HASHES)).cast("long")
-    return [
-        owner_of(paragraph).alias("owner"),
-        F.shiftright(in_row, 40).alias("hash_bits"),
-        in_row.bitwiseAND(F.lit(_POSITIONS - 1)).cast("int").alias("pos"),
-    ]
+def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every line with ``min_words`` words or more: its place (owner, text_hash, pos), its text and a new id.
 
+    The ids differ between runs, so write the rows before using them twice.
+    """
+    lines = keyed_documents(docs).select("owner", "text_hash", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
+    long_enough = F.regexp_count("text", F.lit(f"[^{SPACES}]+")) >= min_words
+    return lines.where(long_enough).select(F.monotonically_increasing_id().alias("id"), "owner", "text_hash", "pos", "text")
 
-def owner_of(paragraph: Column) -> Column:
-    row_size = _number(_POSITIONS * _HASHES)
-    return ((paragraph - F.pmod(paragraph, row_size)) / row_size).cast("long")
 
+def similar_lines(docs: DataFrame, min_words: int, similarity: float, folder: str) -> DataFrame:
+    """owner, text_hash, pos, first and removed of every line that has a near copy elsewhere.
 
-def paragraphs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """id and text of every line with ``min_words`` words or more."""
-    lines = keyed_documents(docs).select("owner", "text_hash", F.posexplode(F.split("text", "\n")).alias("pos", "text"))
-    long_enough = F.regexp_count("text", F.lit(f"[^{SPACES}]+")) >= min_words
-    return lines.where(long_enough).select(paragraph_id(F.col("owner"), F.col("text_hash"), F.col("pos")).alias("id"), "text")
+    ``first`` is the owner of the first line of its group, the only one that stays.
+    """
+    spark = docs.sparkSession
+    # Written once: candidate search and verification read the paragraphs several times, and cutting texts is slow.
+    passing = new_work_dir(spark, "paragraph-texts")
+    items = materialize(paragraphs(docs, min_words), f"{passing}/items")
+    found = NearDuplicates(items, similarity, BANDS, ROWS)
+    groups = materialize(found.groups().select("id", "component"), f"{passing}/groups")
+    drop_work_dir(spark, found.folder)
+    several = groups.groupBy("component").agg(F.count("*").alias("copies")).where("copies > 1").select("component")
+    members = groups.join(several, "component").join(items.drop("text"), "id").drop("id")
+    members = materialize(members, f"{folder}/similar-lines")
+    drop_work_dir(spark, passing)
+    place = F.struct("owner", "text_hash", "pos")
+    # A row that is in the table twice is no copy of itself.
+    firsts = members.groupBy("component").agg(F.min(place).alias("at"), F.max(place).alias("last")).where("at != last")
+    firsts = materialize(firsts.drop("last"), f"{folder}/first-lines")
+    return members.join(firsts, "component").select(
+        "owner", "text_hash", "pos", F.col("at.owner").alias("first"), (place != F.col("at")).alias("removed")
+    )
 
 
 def repeated_runs(rows: DataFrame, folder: str) -> DataFrame:
-    """owner, hash_bits, word, first and removed of every run of words in ``rows`` that occurs twice or more.
+    """owner, text_hash, word, first and removed of every run of words in ``rows`` that occurs twice or more.
 
     ``first`` is the owner of the first copy, which stays whole: what overlaps
     it in the same text is not removed.
     """
-    run_id = paragraph_id(F.col("owner"), F.col("hash_bits"), F.col("word"))
-    runs = candidate_runs(rows, folder)
-    firsts = runs.groupBy("h1", "h2").agg(F.min(run_id).alias("first_id"), F.max(run_id).alias("last_id"))
-    firsts = materialize(firsts.where(F.col("last_id") - F.col("first_id") >= RUN).drop("last_id"), f"{folder}/first-runs")
-    release_shuffles(rows.sparkSession)
-    return runs.join(firsts, ["h1", "h2"]).select(
-        "owner", "hash_bits", "word", owner_of(F.col("first_id")).alias("first"), (run_id - F.col("first_id") >= RUN).alias("removed")
+    spark = rows.sparkSession
+    passing = new_work_dir(spark, "candidate-runs")
+    runs = candidate_runs(rows, passing)
+    # Most candidates occur once.  Counting them needs numbers only, and they go before anything is sorted.
+    copies = runs.groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.min("owner").alias("first")).where("copies > 1")
+    again = materialize(runs.join(materialize(copies, f"{passing}/copies"), ["h1", "h2"]), f"{folder}/repeated-runs")
+    drop_work_dir(spark, passing)
+    # The smallest doc_id settles which copy is the first, unless it holds several.
+    place = F.struct("text_hash", "word")
+    within = again.where("owner = first").groupBy("h1", "h2").agg(F.count("*").alias("own"), F.min(place).alias("at"), F.max(place).alias("last"))
+    within = materialize(within.where("own > 1"), f"{folder}/first-runs")
+
+    def meets_first(text_hash: str, word: str) -> Column:
+        return (F.col(text_hash) == F.col("at.text_hash")) & (F.col(word) - F.col("at.word") < RUN)
+
+    only_overlaps = (F.col("own") == F.col("copies")) & meets_first("last.text_hash", "last.word")
+    removed = (F.col("owner") != F.col("first")) | ~F.coalesce(meets_first("text_hash", "word"), F.lit(True))
+    return again.join(within, ["h1", "h2"], "left").where(~F.coalesce(only_overlaps, F.lit(False))).select(
+        "owner", "text_hash", "word", "first", removed.alias("removed")
     )
 
 
@@ -89,21 +102,11 @@ def dedup_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity: fl
     line and shares nothing.
     """
     spark = docs.sparkSession
-    folder, passing = new_work_dir(spark, "paragraphs"), new_work_dir(spark, "paragraph-texts")
-    # Written once: candidate search and verification read the paragraphs several times, and cutting texts is slow.
-    items = materialize(paragraphs(docs, min_words), f"{passing}/items")
-    found = NearDuplicates(items, similarity, BANDS, ROWS)
-    groups = materialize(found.groups().select("id", "component"), f"{folder}/groups")
-    for used in (found.folder, passing):
-        drop_work_dir(spark, used)
-    shared = materialize(groups.groupBy("component").agg(F.count_distinct("id").alias("copies")).where("copies > 1"), f"{folder}/shared")
-    members = groups.join(shared, "component").select(
-        *place_of(F.col("id")), owner_of(F.col("component")).alias("first"), (F.col("id") != F.col("component")).alias("removed")
-    )
-    rows = keyed_documents(docs).withColumn("hash_bits", F.pmod("text_hash", F.lit(_HASHES)))
-    passing = new_work_dir(spark, "runs")
-    runs = repeated_runs(rows.select("owner", "hash_bits", "text"), passing)
-    by_row = members.unionByName(runs, allowMissingColumns=True).groupBy("owner", "hash_bits").agg(
+    folder, passing = new_work_dir(spark, "paragraphs"), new_work_dir(spark, "passages")
+    members = similar_lines(docs, min_words, similarity, passing)
+    rows = keyed_documents(docs)
+    runs = repeated_runs(rows.select("owner", "text_hash", "text"), passing)
+    by_row = members.unionByName(runs, allowMissingColumns=True).groupBy("owner", "text_hash").agg(
         F.collect_set("pos").alias("lines"),
         F.collect_set(F.when(F.col("removed"), F.col("pos"))).alias("gone"),
         F.collect_set("word").alias("runs"),
@@ -113,7 +116,7 @@ def dedup_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity: fl
     by_row = materialize(by_row, f"{folder}/by-row")
     drop_work_dir(spark, passing)
     none = F.array().cast("array<int>")
-    joined = rows.join(by_row, ["owner", "hash_bits"], "left").withColumns({c: F.coalesce(c, none) for c in ("lines", "gone", "runs", "cut")})
+    joined = rows.join(by_row, ["owner", "text_hash"], "left").withColumns({c: F.coalesce(c, none) for c in ("lines", "gone", "runs", "cut")})
     has_runs = F.size("runs") > 0
     # Only texts with repeated runs go to Python.
     joined = joined.withColumn("rest", without_runs(F.when(has_runs, F.col("text")), "lines", "gone", "runs", "cut"))

@@ -5,13 +5,15 @@ source code or configuration: every assignment gives a (name, literal) pair,
 names that stand for other names are followed to their literals, and a
 literal is scored by how sensitive the names are that receive it and by how
 random it looks.  Names such as ``key`` or ``salt`` also receive plain words, so
-they count in full only for literals that no word or name looks like.  So ``k = "9f..."`` is found when ``api_password = k``.
+they count in full only for literals that no word or name looks like.  So
+``k = "9f..."`` is found when ``api_password = k``.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -114,14 +116,30 @@ def literal_spans(text: str) -> list[Span]:
     ]
 
 
+def outside(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """The ``spans`` that share no character with one of ``taken``."""
+    starts, ends = [], []  # of the joined stretches that ``taken`` covers, in order
+    for start, end in sorted(s[1:] for s in taken):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    free = []
+    for span in spans:
+        before = bisect_left(starts, span[2])
+        if not before or ends[before - 1] <= span[1]:
+            free.append(span)
+    return free
+
+
 def find_secrets(text: str | None) -> list[Span]:
     """All spans by start, then kind.  A literal that another kind's span covers or meets is left out."""
     text = text or ""
     found = base_spans(text)
     folded = text.lower()
     if any(hint in folded for hint in _HINTS) and ("=" in text or ":" in text):
-        taken = sorted((a, b) for _, a, b in found)
-        found += [s for s in literal_spans(text) if not any(a < s[2] and s[1] < b for a, b in taken)]
+        found += outside(literal_spans(text), found)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -43,9 +43,9 @@ def _rows(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]], names: lis
     """For every text of ``batch`` its arrays in ``found``, one row for each element, after the text's key."""
     source = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
     values = [np.concatenate(column) for column in zip(*found)]
-    keys = [batch.column(c).take(source) for c in ("owner", "hash_bits")]
+    keys = [batch.column(c).take(source) for c in ("owner", "text_hash")]
     return pa.RecordBatch.from_arrays(
-        [*keys, pa.array(values[0].astype(np.int32)), *(pa.array(v.view(np.int64)) for v in values[1:])], ["owner", "hash_bits", "word", *names]
+        [*keys, pa.array(values[0].astype(np.int32)), *(pa.array(v.view(np.int64)) for v in values[1:])], ["owner", "text_hash", "word", *names]
     )
 
 
@@ -72,16 +72,16 @@ def _runs_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_runs(rows: DataFrame, folder: str) -> DataFrame:
-    """owner, hash_bits, word (the first one's number), h1 and h2 of runs in ``rows`` that may occur again.
+    """owner, text_hash, word (the first one's number), h1 and h2 of runs in ``rows`` that may occur again.
 
-    ``rows`` has owner, hash_bits and text.  Two hashes identify a run.
+    ``rows`` has owner, text_hash and text.  Two hashes identify a run.
     """
     passing = new_work_dir(rows.sparkSession, "pieces")
-    key = "owner long, hash_bits long, word int"
+    key = "owner long, text_hash long, word int"
     pieces = materialize(rows.mapInArrow(_pieces, f"{key}, piece long"), f"{passing}/pieces")
     common = materialize(pieces.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece"), f"{passing}/common")
-    places = pieces.join(common, "piece").groupBy("owner", "hash_bits").agg(F.collect_set("word").alias("places"))
-    around = rows.join(places, ["owner", "hash_bits"]).select("owner", "hash_bits", "text", "places")
+    places = pieces.join(common, "piece").groupBy("owner", "text_hash").agg(F.collect_set("word").alias("places"))
+    around = rows.join(places, ["owner", "text_hash"]).select("owner", "text_hash", "text", "places")
     runs = materialize(around.mapInArrow(_runs_around, f"{key}, h1 long, h2 long"), f"{folder}/runs")
     drop_work_dir(rows.sparkSession, passing)
     return runs

@@ -114,6 +114,18 @@ def test_passages_inside_other_lines_stay_once(spark):
     assert got[4] == (0, 0, [], texts[3][1]) and got[5] == (0, 0, [], texts[4][1])
 
 
+def test_texts_without_id_keep_what_occurs_once(spark):
+    """Such rows, and rows that share an id, are told apart by their whole texts."""
+    line, passage = " ".join(words(40, 12)), words(41, 60)
+    texts = [(None, line + "\n" + " ".join(words(50 + i, 12))) for i in range(40)]
+    texts += [(7, " ".join(words(100, 30) + passage)), (7, " ".join(words(101, 30) + passage + words(102, 5) + passage)), (8, line), (8, line)]
+    rows = paragraph_dedup.dedup_paragraphs(table(spark, texts)).collect()
+    assert len(rows) == len(texts) and [r.n_removed for r in rows if r.doc_id == 8] == [0, 0]
+    assert sorted(r.text for r in rows if r.doc_id is None) == sorted(t.split("\n")[1] for i, t in texts if i is None)
+    kept = " ".join(r.text for r in rows if r.doc_id == 7).split()
+    assert kept.count(passage[30]) == 1 and set(words(100, 30) + words(101, 30) + words(102, 5)) <= set(kept)
+
+
 def test_contamination_finds_every_shared_window(spark, docs):
     items = [(1, " ".join(words(1, 200)[150:160]).upper()), (2, "two, words!"), (3, None), (4, " ".join(words(3, 60)[:9] + ["end"])), (1, " ".join(words(2, 9)))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -174,6 +186,19 @@ def test_secrets_follow_names():
     assert secrets.find_secrets("password=" + "a.-" * 50_000)[0][0] == "assign"
 
 
+def test_literals_beside_other_spans_match_all_pairs():
+    draw = random.Random(3)
+    for _ in range(200):
+        taken, spans = ([("x", a, a + draw.randint(1, 9)) for a in draw.choices(range(90), k=draw.randint(0, 12))] for _ in range(2))
+        assert secrets.outside(spans, taken) == [s for s in spans if not any(a < s[2] and s[1] < b for _, a, b in taken)]
+
+
+def test_long_texts_full_of_secrets_are_scanned_in_time():
+    # Made-up credentials: a base span and a literal on each line.
+    text = "".join(f'token = "{i:016x}"\nmy_pwd = "Zq{i}xK9mP"\n' for i in range(100_000))
+    assert len(secrets.find_secrets(text)) >= 200_000
+
+
 @pytest.mark.parametrize("word", secrets.SENSITIVE)
 def test_every_sensitive_name_reports_a_random_literal(word):
     literal = "q7RmZ2xVb9KqLw4T"  # made up for the test
