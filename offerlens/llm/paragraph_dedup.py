@@ -19,7 +19,7 @@ from offerlens.llm.line_dedup import without_lines
 from offerlens.llm.near_dup import NearDuplicates
 from offerlens.llm.shared_runs import RUN, candidate_runs, without_runs
 from offerlens.llm.text import NO_ID, SPACES, keyed_documents
-from offerlens.session import drop_work_dir, materialize, new_work_dir
+from offerlens.session import drop_work_dir, materialize, new_work_dir, release_shuffles
 from offerlens.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -72,13 +72,16 @@ def repeated_runs(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     passing = new_work_dir(spark, "candidate-runs")
     runs = candidate_runs(rows, passing)
-    # Most candidates occur once.  Counting them needs numbers only, and they go before anything is sorted.
+    # Counting needs numbers only, and what occurs once goes before anything is sorted.
     copies = runs.groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.min("owner").alias("first")).where("copies > 1")
-    again = materialize(runs.join(materialize(copies, f"{passing}/copies"), ["h1", "h2"]), f"{folder}/repeated-runs")
+    # One number stands for the two hashes from here on, as hashes don't compress.
+    copies = materialize(copies.withColumn("run", F.monotonically_increasing_id()), f"{passing}/copies")
+    release_shuffles(spark)
+    again = materialize(runs.join(copies, ["h1", "h2"]).drop("h1", "h2"), f"{folder}/repeated-runs")
     drop_work_dir(spark, passing)
     # The smallest doc_id settles which copy is the first, unless it holds several.
     place = F.struct("text_hash", "word")
-    within = again.where("owner = first").groupBy("h1", "h2").agg(F.count("*").alias("own"), F.min(place).alias("at"), F.max(place).alias("last"))
+    within = again.where("owner = first").groupBy("run").agg(F.count("*").alias("own"), F.min(place).alias("at"), F.max(place).alias("last"))
     within = materialize(within.where("own > 1"), f"{folder}/first-runs")
 
     def meets_first(text_hash: str, word: str) -> Column:
@@ -86,7 +89,7 @@ def repeated_runs(rows: DataFrame, folder: str) -> DataFrame:
 
     only_overlaps = (F.col("own") == F.col("copies")) & meets_first("last.text_hash", "last.word")
     removed = (F.col("owner") != F.col("first")) | ~F.coalesce(meets_first("text_hash", "word"), F.lit(True))
-    return again.join(within, ["h1", "h2"], "left").where(~F.coalesce(only_overlaps, F.lit(False))).select(
+    return again.join(within, "run", "left").where(~F.coalesce(only_overlaps, F.lit(False))).select(
         "owner", "text_hash", "word", "first", removed.alias("removed")
     )
 
