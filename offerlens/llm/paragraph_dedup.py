@@ -12,14 +12,14 @@ every run of ``RUN`` words or more that occurred before is taken out as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.line_dedup import without_lines
 from offerlens.llm.near_dup import NearDuplicates
-from offerlens.llm.shared_runs import RUN, candidate_runs, without_runs
+from offerlens.llm.shared_runs import repeated_runs, without_runs
 from offerlens.llm.text import NO_ID, SPACES, keyed_documents
-from offerlens.session import drop_work_dir, materialize, new_work_dir, release_shuffles
+from offerlens.session import drop_work_dir, materialize, new_work_dir
 from offerlens.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -63,37 +63,6 @@ def similar_lines(docs: DataFrame, min_words: int, similarity: float, folder: st
     )
 
 
-def repeated_runs(rows: DataFrame, folder: str) -> DataFrame:
-    """owner, text_hash, word, first and removed of every run of words in ``rows`` that occurs twice or more.
-
-    ``first`` is the owner of the first copy, which stays whole: what overlaps
-    it in the same text is not removed.
-    """
-    spark = rows.sparkSession
-    passing = new_work_dir(spark, "candidate-runs")
-    runs = candidate_runs(rows, passing)
-    # Counting needs numbers only, and what occurs once goes before anything is sorted.
-    copies = runs.groupBy("h1", "h2").agg(F.count("*").alias("copies"), F.min("owner").alias("first")).where("copies > 1")
-    # One number stands for the two hashes from here on, as hashes don't compress.
-    copies = materialize(copies.withColumn("run", F.monotonically_increasing_id()), f"{passing}/copies")
-    release_shuffles(spark)
-    again = materialize(runs.join(copies, ["h1", "h2"]).drop("h1", "h2"), f"{folder}/repeated-runs")
-    drop_work_dir(spark, passing)
-    # The smallest doc_id settles which copy is the first, unless it holds several.
-    place = F.struct("text_hash", "word")
-    within = again.where("owner = first").groupBy("run").agg(F.count("*").alias("own"), F.min(place).alias("at"), F.max(place).alias("last"))
-    within = materialize(within.where("own > 1"), f"{folder}/first-runs")
-
-    def meets_first(text_hash: str, word: str) -> Column:
-        return (F.col(text_hash) == F.col("at.text_hash")) & (F.col(word) - F.col("at.word") < RUN)
-
-    only_overlaps = (F.col("own") == F.col("copies")) & meets_first("last.text_hash", "last.word")
-    removed = (F.col("owner") != F.col("first")) | ~F.coalesce(meets_first("text_hash", "word"), F.lit(True))
-    return again.join(within, "run", "left").where(~F.coalesce(only_overlaps, F.lit(False))).select(
-        "owner", "text_hash", "word", "first", removed.alias("removed")
-    )
-
-
 def dedup_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): what it shares with other rows, and its text without repeats.
 
@@ -109,12 +78,13 @@ def dedup_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, similarity: fl
     members = similar_lines(docs, min_words, similarity, passing)
     rows = keyed_documents(docs)
     runs = repeated_runs(rows.select("owner", "text_hash", "text"), passing)
+    members = members.withColumn("firsts", F.array("first"))
     by_row = members.unionByName(runs, allowMissingColumns=True).groupBy("owner", "text_hash").agg(
         F.collect_set("pos").alias("lines"),
         F.collect_set(F.when(F.col("removed"), F.col("pos"))).alias("gone"),
-        F.collect_set("word").alias("runs"),
-        F.collect_set(F.when(F.col("removed"), F.col("word"))).alias("cut"),
-        F.array_sort(F.collect_set(F.when(F.col("first") != NO_ID, F.col("first")))).alias("shared_from"),
+        F.flatten(F.collect_set("runs")).alias("runs"),
+        F.flatten(F.collect_set("cut")).alias("cut"),
+        F.array_sort(F.array_except(F.flatten(F.collect_set("firsts")), F.array(F.lit(NO_ID)))).alias("shared_from"),
     )
     by_row = materialize(by_row, f"{folder}/by-row")
     drop_work_dir(spark, passing)

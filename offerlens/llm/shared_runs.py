@@ -4,7 +4,11 @@ A run may begin and end inside a line or go over several lines.  First, the
 words choose some places of each text: among every ``RUN - PIECE + 1``
 neighbouring pieces of ``PIECE`` words, the one with the smallest hash.  So
 every run of ``RUN`` words chooses one piece, and equal runs choose equal ones.
-Then only the runs whose piece occurs again are compared in full.
+Only runs whose piece occurs again can occur again themselves.
+
+The runs that choose the same place of a text follow each other, and together
+they are a stretch.  Most stretches of a copied passage are equal as a whole, so
+one of them stands for all when single runs are compared.
 """
 
 from __future__ import annotations
@@ -15,13 +19,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from offerlens.llm.near_dup import rolling_hashes, word_lists
 from offerlens.llm.text import SPACES
-from offerlens.session import drop_work_dir, materialize, new_work_dir
+from offerlens.session import drop_work_dir, materialize, new_work_dir, release_shuffles
 
 RUN = 50
 PIECE = 31
@@ -39,14 +43,11 @@ def chosen_pieces(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows.argmin(axis=1) + np.arange(len(windows)), hashes
 
 
-def _rows(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
-    """For every text of ``batch`` its arrays in ``found``, one row for each element, after the text's key."""
+def _rows(keys: list[pa.Array], found: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
+    """For every text its arrays in ``found``, one row for each element, after the text's ``keys``."""
     source = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
-    values = [np.concatenate(column) for column in zip(*found)]
-    keys = [batch.column(c).take(source) for c in ("owner", "text_hash")]
-    return pa.RecordBatch.from_arrays(
-        [*keys, pa.array(values[0].astype(np.int32)), *(pa.array(v.view(np.int64)) for v in values[1:])], ["owner", "text_hash", "word", *names]
-    )
+    values = [pa.array(np.concatenate(column)) for column in zip(*found)]
+    return pa.RecordBatch.from_arrays([*(key.take(source) for key in keys), *values], names)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,36 +56,114 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in word_lists(batch.column("text")):
             chosen, hashes = chosen_pieces(words)
             at = np.unique(chosen)
-            found.append((at, hashes[at]))
+            found.append((at.astype(np.int32), hashes[at].view(np.int64)))
         if found:
-            yield _rows(batch, found, ["piece"])
+            yield _rows([batch.column("owner"), batch.column("text_hash")], found, ["owner", "text_hash", "word", "piece"])
 
 
-def _runs_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run that chooses one of the pieces at ``places``."""
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs that choose each of ``places``: the first one's word, their number, and two hashes of all their words."""
     for batch in batches:
         found = []
         for words, places in zip(word_lists(batch.column("text")), batch.column("places")):
-            at = np.flatnonzero(np.isin(chosen_pieces(words)[0], np.asarray(places.values)))
-            found.append((at, rolling_hashes(words, RUN)[at], rolling_hashes(words, RUN, backwards=True)[at]))
+            chosen = chosen_pieces(words)[0]
+            at, first, runs = np.unique(chosen, return_index=True, return_counts=True)
+            wanted = np.isin(at, np.asarray(places.values))
+            first, runs = first[wanted], runs[wanted]
+            # The first and the last run overlap, so together they hold every word.
+            one, two = (
+                h[first] * np.uint64(2 * RUN + 1) + h[first + runs - 1] + runs.astype(np.uint64)
+                for h in (rolling_hashes(words, RUN), rolling_hashes(words, RUN, backwards=True))
+            )
+            found.append((first.astype(np.int32), runs.astype(np.int32), one.view(np.int64), two.view(np.int64)))
         if found:
-            yield _rows(batch, found, ["h1", "h2"])
+            yield _rows([batch.column("owner"), batch.column("text_hash")], found, ["owner", "text_hash", "word", "runs", "s1", "s2"])
 
 
-def candidate_runs(rows: DataFrame, folder: str) -> DataFrame:
-    """owner, text_hash, word (the first one's number), h1 and h2 of runs in ``rows`` that may occur again.
+def _single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of the stretches in ``chosen``, by its place in the stretch, with two hashes."""
+    for batch in batches:
+        found = []
+        for words, chosen in zip(word_lists(batch.column("text")), batch.column("chosen")):
+            first, runs, stretch = (np.asarray(chosen.values.field(c)) for c in ("word", "runs", "stretch"))
+            nth = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+            at = np.repeat(first, runs) + nth
+            h1, h2 = rolling_hashes(words, RUN)[at], rolling_hashes(words, RUN, backwards=True)[at]
+            found.append((np.repeat(stretch, runs), nth.astype(np.int32), h1.view(np.int64), h2.view(np.int64)))
+        if found:
+            yield _rows([], found, ["stretch", "nth", "h1", "h2"])
+
 
-    ``rows`` has owner, text_hash and text.  Two hashes identify a run.
-    """
+def candidate_stretches(rows: DataFrame, folder: str) -> DataFrame:
+    """owner, text_hash, word, runs, s1 and s2 of the stretches in ``rows`` whose runs may occur again."""
     passing = new_work_dir(rows.sparkSession, "pieces")
     key = "owner long, text_hash long, word int"
     pieces = materialize(rows.mapInArrow(_pieces, f"{key}, piece long"), f"{passing}/pieces")
     common = materialize(pieces.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece"), f"{passing}/common")
     places = pieces.join(common, "piece").groupBy("owner", "text_hash").agg(F.collect_set("word").alias("places"))
     around = rows.join(places, ["owner", "text_hash"]).select("owner", "text_hash", "text", "places")
-    runs = materialize(around.mapInArrow(_runs_around, f"{key}, h1 long, h2 long"), f"{folder}/runs")
+    found = materialize(around.mapInArrow(_stretches, f"{key}, runs int, s1 long, s2 long"), f"{folder}/stretches")
     drop_work_dir(rows.sparkSession, passing)
-    return runs
+    return found
+
+
+def _moved(place: Column, words: Column) -> Column:
+    return F.struct(place["owner"].alias("owner"), place["text_hash"].alias("text_hash"), (place["word"] + words).alias("word"))
+
+
+def _overlap(later: Column, first: Column) -> Column:
+    """Whether the run at ``later`` is, or overlaps, the one at ``first``."""
+    same_text = (later["owner"] == first["owner"]) & (later["text_hash"] == first["text_hash"])
+    return same_text & (later["word"] - first["word"] < RUN)
+
+
+def repeated_runs(rows: DataFrame, folder: str) -> DataFrame:
+    """Where runs of ``rows`` (owner, text_hash, text) occur twice or more, one row for each stretch.
+
+    Returns owner, text_hash and three lists: ``runs``, the first words of the
+    repeated runs; ``cut``, those of the runs to take out; and ``firsts``, the
+    owners of the first copies.  The first copy stays whole: what overlaps it
+    in the same text is neither a repeat nor taken out.
+    """
+    spark = rows.sparkSession
+    passing = new_work_dir(spark, "stretches")
+    found = candidate_stretches(rows, passing)
+    place = F.struct("owner", "text_hash", "word")
+    distinct = found.groupBy("s1", "s2", "runs").agg(F.min(place).alias("at"), F.max(place).alias("last"))
+    distinct = materialize(distinct.withColumn("stretch", F.monotonically_increasing_id()), f"{passing}/distinct")
+    chosen = distinct.groupBy("at.owner", "at.text_hash").agg(F.collect_list(F.struct("at.word", "runs", "stretch")).alias("chosen"))
+    texts = rows.join(chosen, ["owner", "text_hash"]).select("text", "chosen")
+    runs = materialize(texts.mapInArrow(_single_runs, "stretch long, nth int, h1 long, h2 long"), f"{passing}/runs")
+    # Runs that different stretches share have their first and last copy in any of them.
+    shared = runs.groupBy("h1", "h2").agg((F.min("stretch") != F.max("stretch")).alias("mixed")).where("mixed").drop("mixed")
+    shared = materialize(shared.withColumn("run", F.monotonically_increasing_id()), f"{passing}/shared")
+    members = materialize(runs.join(shared, ["h1", "h2"]).select("run", "stretch", "nth"), f"{passing}/members")
+    placed = members.join(distinct.select("stretch", "at", "last"), "stretch")
+    ends = placed.groupBy("run").agg(*[F.expr(f).alias(name) for f, name in (
+        ("min(struct(at.owner, at.text_hash, at.word + nth as word))", "at"), ("max(struct(last.owner, last.text_hash, last.word + nth as word))", "last"))])
+    others = members.join(ends, "run").groupBy("stretch").agg(F.map_from_entries(F.collect_set(F.struct("nth", F.struct("at", "last")))).alias("others"))
+    known = materialize(distinct.join(others, "stretch", "left").drop("stretch"), f"{passing}/known")
+    release_shuffles(spark)
+
+    def copies(nth: Column) -> Column:
+        own = F.struct(_moved(F.col("at"), nth).alias("at"), _moved(F.col("last"), nth).alias("last"))
+        ends = F.coalesce(F.col("others")[nth], own)
+        return F.struct((F.col("word") + nth).alias("word"), ends["at"].alias("at"), ends["last"].alias("last"))
+
+    each = F.transform(F.sequence(F.lit(0), F.col("runs") - 1), copies)
+    repeated = found.join(known, ["s1", "s2", "runs"]).select("owner", "text_hash", F.filter(each, lambda r: ~_overlap(r["last"], r["at"])).alias("found"))
+
+    def first_copy(run: Column) -> Column:
+        return _overlap(F.struct("owner", "text_hash", run["word"].alias("word")), run["at"])
+
+    repeated = repeated.where(F.size("found") > 0).select(
+        "owner", "text_hash", F.col("found.word").alias("runs"),
+        F.transform(F.filter("found", lambda r: ~first_copy(r)), lambda r: r["word"]).alias("cut"),
+        F.array_distinct(F.transform("found", lambda r: r["at"]["owner"])).alias("firsts"),
+    )
+    repeated = materialize(repeated, f"{folder}/repeated-runs")
+    drop_work_dir(spark, passing)
+    return repeated
 
 
 def _covered(starts, n_words: int) -> np.ndarray:
