@@ -150,17 +150,26 @@ def repeated_runs(rows: DataFrame, folder: str) -> DataFrame:
         ends = F.coalesce(F.col("others")[nth], own)
         return F.struct((F.col("word") + nth).alias("word"), ends["at"].alias("at"), ends["last"].alias("last"))
 
-    each = F.transform(F.sequence(F.lit(0), F.col("runs") - 1), copies)
-    repeated = found.join(known, ["s1", "s2", "runs"]).select("owner", "text_hash", F.filter(each, lambda r: ~_overlap(r["last"], r["at"])).alias("found"))
-
     def first_copy(run: Column) -> Column:
         return _overlap(F.struct("owner", "text_hash", run["word"].alias("word")), run["at"])
 
-    repeated = repeated.where(F.size("found") > 0).select(
+    placed = found.join(known, ["s1", "s2", "runs"])
+    # A stretch whose runs occur in no other one is judged as a whole, which is much cheaper than run by run.
+    alone, none = F.col("others").isNull(), F.array().cast("array<int>")
+    every = F.sequence("word", F.col("word") + F.col("runs") - 1)
+    repeats = ~_overlap(F.col("last"), F.col("at"))
+    cut = repeats & ~_overlap(F.struct("owner", "text_hash", "word"), F.col("at"))
+    whole = placed.where(alone & repeats).select(
+        "owner", "text_hash", every.alias("runs"), F.when(cut, every).otherwise(none).alias("cut"), F.array("at.owner").alias("firsts")
+    )
+    each = F.transform(F.sequence(F.lit(0), F.col("runs") - 1), copies)
+    single = placed.where(~alone).select("owner", "text_hash", F.filter(each, lambda r: ~_overlap(r["last"], r["at"])).alias("found"))
+    single = single.select(
         "owner", "text_hash", F.col("found.word").alias("runs"),
         F.transform(F.filter("found", lambda r: ~first_copy(r)), lambda r: r["word"]).alias("cut"),
         F.array_distinct(F.transform("found", lambda r: r["at"]["owner"])).alias("firsts"),
     )
+    repeated = whole.unionByName(single)
     repeated = materialize(repeated, f"{folder}/repeated-runs")
     drop_work_dir(spark, passing)
     return repeated
@@ -185,20 +194,20 @@ def cut_text(text: str, lines, gone, runs, cut) -> tuple[int, int, str]:
     lines, gone = set(lines), set(gone)
     split = text.split("\n")
     spans = [[m.span() for m in _WORD.finditer(line)] for line in split]
-    n_words = sum(map(len, spans))
-    in_run, in_cut = _covered(runs, n_words), _covered(cut, n_words)
-    n_shared = n_removed = first = 0
+    ends = np.cumsum([0, *map(len, spans)])
+    in_run, in_cut = _covered(runs, ends[-1]), _covered(cut, ends[-1])
+    shared, lost = (np.diff(np.concatenate([[0], np.cumsum(c)])[ends]).tolist() for c in (in_run, in_cut))
+    n_shared = n_removed = 0
     kept = []
     for i, (line, words) in enumerate(zip(split, spans)):
-        shares, loses = in_run[first : first + len(words)], in_cut[first : first + len(words)]
-        first += len(words)
-        n_shared += i in lines or bool(shares.any())
-        n_removed += i in gone or bool(loses.any())
-        if i in gone or (len(words) and loses.all()):
+        n_shared += i in lines or shared[i] > 0
+        n_removed += i in gone or lost[i] > 0
+        if i in gone or (words and lost[i] == len(words)):
             continue
-        if loses.any():
-            ends = [a for a, _ in words[1:]] + [len(line)]
-            left = line[: words[0][0]] + "".join(line[a:end] for (a, _), end, lost in zip(words, ends, loses) if not lost)
+        if lost[i]:
+            loses = in_cut[ends[i] : ends[i + 1]]
+            until = [a for a, _ in words[1:]] + [len(line)]
+            left = line[: words[0][0]] + "".join(line[a:end] for (a, _), end, gone_word in zip(words, until, loses) if not gone_word)
             line = left.rstrip(SPACES) if loses[-1] else left
         kept.append(line)
     return n_shared, n_removed, "\n".join(kept)
