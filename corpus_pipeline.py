@@ -1,4 +1,4 @@
-"""Clean a document corpus and mix it for training, in five restartable stages.
+"""Clean a document corpus and mix it for training, in five stages.
 
 Every stage works on all that the one before it kept.  A stage's result is
 written as Parquet and read again, so a lost executor costs one stage at most.

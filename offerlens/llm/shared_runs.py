@@ -122,7 +122,7 @@ def repeated_runs(rows: DataFrame, folder: str) -> DataFrame:
 
     Returns owner, text_hash and three lists: ``runs``, the first words of the
     repeated runs; ``cut``, those of the runs to take out; and ``firsts``, the
-    owners of the first copies.  The first copy stays whole: what overlaps it
+    owners of the first copies.  All three may be empty.  The first copy stays whole: what overlaps it
     in the same text is neither a repeat nor taken out.
     """
     spark = rows.sparkSession
