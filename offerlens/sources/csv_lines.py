@@ -152,12 +152,9 @@ def named_text_columns(lines: DataFrame) -> DataFrame:
 def file_lines(files: DataFrame) -> DataFrame:
     """Lines of whole files read as (file_name, content): one row per line with
     its 1-based number.  A final line feed ends the last line, not a new one."""
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.col("content"), "\n")).alias("_pos", "line"), F.col("content")
-    )
-    ends_with_lf = F.col("content").endswith("\n")
-    last = F.size(F.split(F.col("content"), "\n")) - 1
-    lines = lines.where(~(ends_with_lf & (F.col("_pos") == last)))
+    content = F.col("content")
+    body = F.when(content.endswith("\n"), content.substr(F.lit(1), F.length(content) - 1)).otherwise(content)
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("_pos", "line"))
     return lines.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 

@@ -36,6 +36,9 @@ from offerlens.sources import csv_lines
 from offerlens.streaming import tables
 
 ALLOWED_DAYS = 2
+# What one micro-batch reads at most.  Deliveries are small and many, so a limit on
+# their number would make the batches, and their fixed cost, grow with the feed.
+CSV_BATCH = 256 * 1024 * 1024
 
 
 def offer_stream(spark: SparkSession, source_dir: str, max_files: int = 8) -> DataFrame:
@@ -194,7 +197,7 @@ def daily_lowest_price_stream(
     return daily, tables.read_appended(spark, late_root, LATE_SCHEMA)
 
 
-def csv_file_stream(spark: SparkSession, source_dir: str, max_files: int = 4) -> DataFrame:
+def csv_file_stream(spark: SparkSession, source_dir: str, batch_bytes: int = CSV_BATCH) -> DataFrame:
     """Delivered CSV files as (file_name relative to ``source_dir``, content).
 
     Each file is read whole (one row per file), so its lines keep their
@@ -204,7 +207,7 @@ def csv_file_stream(spark: SparkSession, source_dir: str, max_files: int = 4) ->
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("recursiveFileLookup", "true")
         .load(source_dir)
     )

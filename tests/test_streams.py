@@ -4,6 +4,7 @@ from offerlens.operators import offers as ops
 from offerlens.schema import OFFER_SCHEMA
 from offerlens.session import new_work_dir
 from offerlens.streaming import offer_streams as streams
+from offerlens.streaming import tables
 
 # Offer rows made up for the test: two batches of arrivals, one late row,
 # one repeated row and one re-observed offer with a bigger discount.
@@ -77,3 +78,13 @@ def test_daily_stream_sets_late_rows_aside(spark):
         ("Beta", D(2025, 6, 3)): (1, 55.0, True),
     }
     assert [(r.hotel_name, r.discount_price) for r in late.collect()] == [("Beta", 20.0)]
+
+
+def test_small_deliveries_share_a_batch(spark):
+    # Ten made-up files of one broken line each.
+    work = new_work_dir(spark, "test_csv_stream")
+    lines = spark.createDataFrame([(i, f"broken {i}") for i in range(10)], "file int, line string")
+    lines.repartition(10).write.partitionBy("file").text(f"{work}/in")
+    _, rejects = streams.csv_ingest_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
+    assert sorted(r.line for r in rejects.collect()) == [f"broken {i}" for i in range(10)]
+    assert len(tables._committed_attempts(spark, f"{work}/out/quarantine", "batch")) == 1
