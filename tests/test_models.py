@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from offerlens.operators import naive_bayes as nb
 from offerlens.operators import sampling, trees
 from offerlens.plans import model_jobs
 from offerlens.plans.sql import sql_text
@@ -84,3 +85,14 @@ def test_logistic_predicts_training_codes(spark, sf001):
     out = model_jobs.logistic_regression_predict(spark, sf001)
     codes = {r[0] for r in out.select("prediction").distinct().collect()}
     assert codes <= {1, 2, 3, 4, 5}
+
+
+def test_probabilities_compute_each_score_once(spark):
+    rows = spark.range(3).select(F.col("id").cast("double").alias("f_a"))
+    scores = {c: -F.pow(F.col("f_a") - c, 2) for c in range(1, 6)}
+    rows, probabilities = nb.with_probabilities(rows, scores)
+    table = rows.select("f_a", F.explode(F.array(*probabilities.values())).alias("p"))
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.upper().count("POWER(") == 5
+    sums = table.groupBy("f_a").agg(F.sum("p").alias("p")).collect()
+    assert len(sums) == 3 and all(abs(r.p - 1) < 1e-12 for r in sums)
