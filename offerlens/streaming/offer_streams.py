@@ -36,16 +36,17 @@ from offerlens.sources import csv_lines
 from offerlens.streaming import tables
 
 ALLOWED_DAYS = 2
-# What one micro-batch reads at most.  Deliveries are small and many, so a limit on
-# their number would make the batches, and their fixed cost, grow with the feed.
+# What one micro-batch reads at most, in bytes.  Deliveries are small and many, so a limit
+# on their number would make the batches, and their fixed cost, grow with the feed.
+OFFER_BATCH = 512 * 1024 * 1024
 CSV_BATCH = 256 * 1024 * 1024
 
 
-def offer_stream(spark: SparkSession, source_dir: str, max_files: int = 8) -> DataFrame:
-    """Offer files (Parquet, offer schema) in arrival order, a few files per batch."""
+def offer_stream(spark: SparkSession, source_dir: str, batch_bytes: int = OFFER_BATCH) -> DataFrame:
+    """Offer files (Parquet, offer schema) in arrival order, as many per batch as ``batch_bytes`` allow."""
     return (
         spark.readStream.schema(OFFER_SCHEMA)
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )

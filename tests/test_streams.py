@@ -88,3 +88,11 @@ def test_small_deliveries_share_a_batch(spark):
     _, rejects = streams.csv_ingest_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
     assert sorted(r.line for r in rejects.collect()) == [f"broken {i}" for i in range(10)]
     assert len(tables._committed_attempts(spark, f"{work}/out/quarantine", "batch")) == 1
+
+
+def test_small_offer_files_share_a_batch(spark):
+    work = new_work_dir(spark, "test_small_files")
+    spark.createDataFrame(FIRST * 5, OFFER_SCHEMA).repartition(20).write.parquet(f"{work}/in")
+    counts, _ = streams.hotel_counts_stream(spark, f"{work}/in", f"{work}/table", f"{work}/ck")
+    assert {r.hotel_name: r.n for r in counts.collect()} == {"Alpha": 15, "Beta": 5}
+    assert tables.versions(spark, f"{work}/table/counts") == [0]
