@@ -108,13 +108,8 @@ def best_offers_stream(spark: SparkSession, source_dir: str, table_dir: str, che
         # The days one micro-batch touches: a short list, bounded by its rows.
         days = {str(r[0]) for r in batch_best.select(day).distinct().collect()}
         current = tables.read_days(spark, table_dir, BEST_OFFER_SCHEMA, days, before=batch_id)
-        touched = current.join(
-            batch_best.select(*BEST_OFFER_KEY),
-            [current[k].eqNullSafe(batch_best[k]) for k in BEST_OFFER_KEY],
-            "left_semi",
-        )
-        updated = offer_ops.merge_best_offers(touched, batch_best)
-        merged = tables.replace_by_key(current, updated, BEST_OFFER_KEY)
+        # A key that the batch lacks keeps its row, so one merge updates, adds and keeps.
+        merged = offer_ops.merge_best_offers(current, batch_best)
         tables.write_days(merged.withColumn("_day", day), table_dir, batch_id, "_day")
         batch_best.unpersist()
 

@@ -122,6 +122,9 @@ def read_days(spark: SparkSession, root: str, schema, days=None, before: int | N
 
 
 def write_days(df: DataFrame, root: str, batch_id: int, day_col: str) -> None:
-    """Write a batch's new slices, one folder per day, as a new attempt."""
+    """Write a batch's new slices, one folder per day, as a new attempt.
+
+    A day's rows are brought together first: otherwise each task would write a file for each day.
+    """
     out = df.withColumn("day", df[day_col].cast("string")).drop(day_col)
-    out.write.mode("errorifexists").partitionBy("day").parquet(f"{root}/batch{batch_id}/attempt-{uuid.uuid4().hex[:12]}")
+    out.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(f"{root}/batch{batch_id}/attempt-{uuid.uuid4().hex[:12]}")

@@ -96,3 +96,12 @@ def test_small_offer_files_share_a_batch(spark):
     counts, _ = streams.hotel_counts_stream(spark, f"{work}/in", f"{work}/table", f"{work}/ck")
     assert {r.hotel_name: r.n for r in counts.collect()} == {"Alpha": 15, "Beta": 5}
     assert tables.versions(spark, f"{work}/table/counts") == [0]
+
+
+def test_a_day_is_written_by_few_tasks(spark):
+    # Made-up rows: three days, each spread over eight partitions.
+    root = new_work_dir(spark, "test_day_files")
+    rows = spark.range(240).selectExpr("id", "date_add(DATE'2025-06-01', CAST(id % 3 AS INT)) AS _day").repartition(8)
+    tables.write_days(rows, root, 0, "_day")
+    back = tables.read_days(spark, root, "id long")
+    assert back.count() == 240 and len(back.inputFiles()) == 3
