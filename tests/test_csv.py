@@ -92,6 +92,15 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_csv_output_takes_little_storage(spark):
+    path = new_work_dir(spark, "test_compressed")
+    df = spark.range(20_000).selectExpr("concat('a made-up name ', id % 10) AS name").coalesce(1)
+    write_csv(df, path)
+    files = spark.read.format("binaryFile").load(path)
+    assert files.agg({"length": "sum"}).first()[0] < 40_000
+    assert read_csv(spark, path, df.schema).exceptAll(df).count() == 0
+
+
 def test_existing_output_is_never_replaced_by_default(spark):
     path = new_work_dir(spark, "test_no_clobber")
     df = spark.createDataFrame([(1,)], "x int")
