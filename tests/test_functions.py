@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ def test_byte_literal_escapes_match_python(spark):
         assert got[n] == str(n.encode("utf-8"))
 
 
+def test_plain_names_are_not_hashed_byte_by_byte(spark):
+    names = spark.range(40, numPartitions=1).select(F.repeat(F.lit("Alpha Inn "), 50_000).alias("name"))
+    start = time.monotonic()
+    assert names.agg(F.count_distinct(name_hash("name"))).first()[0] == 1
+    assert time.monotonic() - start < 5
+
+
 def test_weekday_and_epochs(spark):
     df = spark.createDataFrame(
         [("Wed", dt.date(2015, 8, 12), dt.datetime(2025, 5, 4, 17, 45, 4)), ("Xyz", dt.date(1970, 1, 1), dt.datetime(1970, 1, 1))],
