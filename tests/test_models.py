@@ -41,6 +41,20 @@ def test_split_exact_size_and_stability(spark, sf001):
     assert a.where("is_test").select(*model_jobs.KEY).exceptAll(c.where("is_test").select(*model_jobs.KEY)).count() > 0
 
 
+def test_split_exact_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(i):
+        read.add(1)
+        return i
+
+    seen = F.udf(count, "long").asNondeterministic()  # so that Spark calls it once for each row it reads
+
+    rows = spark.range(100).select(seen("id").alias("key")).where("key >= 0")
+    split = sampling.split_exact(rows, ["key"], 0.3, 42)
+    assert split.where("is_test").count() == 30 and read.value == 100
+
+
 def test_split_weighted_share(spark, sf001):
     split = model_jobs.split_weighted(spark, sf001)
     n = split.count()
