@@ -7,8 +7,9 @@ run; a rerun over the same lines produces the same two tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerlens.session import new_work_dir
+from offerlens.session import materialize, new_work_dir
 from offerlens.sources import csv_lines
 from offerlens.sources.files import write_parquet
 from offerlens.sources.tables import read_csv_lines
@@ -17,11 +18,12 @@ from offerlens.sources.tables import read_csv_lines
 def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse lines once, write the typed offers and the quarantine, return both."""
     spark = lines.sparkSession
-    # Parsed once, written twice: the cache holds the parsed lines between the writes.
-    classified = csv_lines.classify_lines(lines).cache()
+    # Parsing costs most, so it is done once.  Of a valid line only the typed columns are kept.
+    classified = csv_lines.classify_lines(lines).drop("_text", "_is_header", "_fields")
+    classified = classified.withColumn("line", F.when(F.col("_reason").isNotNull(), F.col("line")))
+    classified = materialize(classified, f"{out_dir}/parsed")
     offers = write_parquet(csv_lines.valid_rows(classified), f"{out_dir}/offers")
     rejects = write_parquet(csv_lines.rejected_rows(classified), f"{out_dir}/quarantine")
-    classified.unpersist()
     return spark.read.parquet(offers), spark.read.parquet(rejects)
 
 

@@ -94,19 +94,19 @@ def _typed_columns() -> dict:
 
 
 def _reason() -> Column:
-    cols = _typed_columns()
+    """The first rule that a line with typed columns breaks, or null."""
     n = F.size(F.col("_fields"))
-    bad_date = cols["snapshot_date"].isNull() | cols["checkin_date"].isNull()
+    bad_date = F.col("snapshot_date").isNull() | F.col("checkin_date").isNull()
     required_int = [(1, "snapshot_id"), (4, "days"), (7, "discount_code"), (8, "available_rooms")]
     bad_int = None
     for i, name in required_int:
-        cond = cols[name].isNull()
+        cond = F.col(name).isNull()
         bad_int = cond if bad_int is None else bad_int | cond
     bad_optional = None
     for i, name in [(5, "original_price"), (6, "discount_price"), (10, "hotel_stars")]:
         cond = (_field(i) != F.lit("")) & ~_field(i).rlike(_NUMBER)
         bad_optional = cond if bad_optional is None else bad_optional | cond
-    bad_optional = bad_optional | ((_field(10) != F.lit("")) & cols["hotel_stars"].isNull())
+    bad_optional = bad_optional | ((_field(10) != F.lit("")) & F.col("hotel_stars").isNull())
     return (
         F.when(n != 10, F.lit("field_count"))
         .when(bad_date, F.lit("bad_date"))
@@ -119,7 +119,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Each non-header line with its typed columns and the first rule it breaks
     (``_reason`` null for a valid line)."""
     tokens = tokenize(lines).where(~F.col("_is_header"))
-    return tokens.withColumn("_reason", _reason()).withColumns(_typed_columns())
+    return tokens.withColumns(_typed_columns()).withColumn("_reason", _reason())
 
 
 def valid_rows(classified: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.plans import ingest_jobs
 from offerlens.schema import CSV_HEADER, OFFER_SCHEMA
@@ -52,6 +53,22 @@ def test_ingest_and_quarantine(spark):
     assert original[6] == LINES[5]
 
 
+def test_parsed_lines_are_not_kept_in_memory(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(line):
+        read.add(1)
+        return line
+
+    seen = F.udf(count, "string").asNondeterministic()  # so that Spark calls it once for each row it reads
+
+    work = new_work_dir(spark, "test_parsed")
+    ingest_jobs.ingest_lines(_lines(spark).withColumn("line", seen(F.col("line"))), work)
+    parsed = {r.line_no: r.line for r in spark.read.parquet(f"{work}/parsed").collect()}
+    # Each line is read once, and only the text of a rejected one is kept.
+    assert read.value == len(LINES) and {n for n, line in parsed.items() if line} == set(range(6, 13))
+
+
 def test_every_line_accounted_once(spark, sf001):
     from offerlens.sources.tables import read_csv_lines
 
