@@ -19,6 +19,7 @@ def spark():
         .appName("offerlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.retainedStages", "100000")  # tests look up their stages
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
